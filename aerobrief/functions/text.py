@@ -45,3 +45,19 @@ def is_pending(summary: Column) -> Column:
 def has_text(col: Column) -> Column:
     """True when the value holds at least one non-whitespace character."""
     return F.coalesce(strip_ws(col) != F.lit(""), F.lit(False))
+
+
+# The same whitespace class in RE2 spelling, for the DuckDB reference
+# statements that state what the jobs return.
+SQL_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+SQL_NOT_WS = SQL_WS.replace("[", "[^", 1)
+
+
+def sql_strip(expr: str) -> str:
+    """DuckDB: ``expr`` stripped of surrounding whitespace of any kind."""
+    return f"regexp_replace({expr}, '^{SQL_WS}+|{SQL_WS}+$', '', 'g')"
+
+
+def sql_code(expr: str) -> str:
+    """DuckDB: a station code normalised (stripped, upper-cased)."""
+    return f"upper({sql_strip(expr)})"

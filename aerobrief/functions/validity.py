@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerobrief.functions.text import NOT_WS, WS
+from aerobrief.functions.text import NOT_WS, SQL_NOT_WS, SQL_WS, WS
 
 # Persian month names, Farvardin to Esfand, in calendar order.
 PERSIAN_MONTHS = [
@@ -170,3 +170,23 @@ def with_persian_date(df: DataFrame, day: Column, prefix: str) -> DataFrame:
         t("pd"), F.when(first_half, F.pmod(k, F.lit(31)) + 1).otherwise(F.pmod(k - 186, F.lit(30)) + 1).cast("int")
     )
     return df.withColumn(t("wd"), F.pmod(F.dayofweek(day), F.lit(7)).cast("int"))
+
+
+def sql_validity_end(expr: str) -> tuple[str, str]:
+    """DuckDB: (kind, UTC timestamp) of one validity end, as SQL expressions."""
+    up = f"upper({expr})"
+    date_part = (
+        f"CASE WHEN contains({up}, ' ') "
+        f"THEN regexp_extract({up}, '(?s)^{SQL_WS}*({SQL_NOT_WS}+){SQL_WS}+{SQL_NOT_WS}.*$', 1) ELSE {up} END"
+    )
+    yy = f"CAST(substr({date_part}, 1, 2) AS INTEGER)"
+    ts = (
+        f"CASE WHEN regexp_full_match({date_part}, '[0-9]{{10}}([0-9]{{2}})?') THEN try_strptime("
+        f"CAST({yy} + CASE WHEN {yy} < 50 THEN 2000 ELSE 1900 END AS VARCHAR) || substr({date_part}, 3, 8) || "
+        f"CASE WHEN length({date_part}) = 12 THEN substr({date_part}, 11, 2) ELSE '00' END, '%Y%m%d%H%M%S') END"
+    )
+    kind = (
+        f"CASE WHEN {up} IS NULL THEN 'invalid' WHEN {up} = 'N/A' THEN 'na' WHEN {up} = 'PERM' THEN 'permanent' "
+        f"WHEN ({ts}) IS NOT NULL THEN 'ok' ELSE 'invalid' END"
+    )
+    return kind, f"CAST(({ts}) AS TIMESTAMP)"

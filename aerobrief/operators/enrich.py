@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerobrief import schemas
-from aerobrief.functions.text import is_pending, normalise_code
+from aerobrief.functions.text import is_pending, normalise_code, sql_code
 
 # The instruction given with every notice text. It asks for a short Persian
 # description that keeps English aviation abbreviations as they are and
@@ -166,3 +166,25 @@ def glossary_term_hits(store: DataFrame, terms: DataFrame) -> DataFrame:
     return terms.select("term").join(counted, "term", "left").select(
         "term", F.coalesce(F.col("pending_notices"), F.lit(0)).cast("long").alias("pending_notices")
     )
+
+
+# Reference statements (DuckDB, over the tables as views) stating what the
+# jobs above return; the tests compare each job with its statement.
+PENDING_SUMMARIES_SQL = "SELECT * FROM notice_store WHERE summary IS NULL OR summary = ''"
+
+PENDING_TEXTS_SQL = f"""
+SELECT text, count(*) AS notices, count(DISTINCT {sql_code('icao')}) AS stations
+FROM notice_store WHERE (summary IS NULL OR summary = '') AND text IS NOT NULL GROUP BY text
+"""
+
+APPLIED_SUMMARIES_SQL = """
+WITH best AS (
+  SELECT text, summary FROM (
+    SELECT text, summary, row_number() OVER (PARTITION BY text ORDER BY finished_at DESC, summary DESC) AS rn
+    FROM summary_results WHERE summary IS NOT NULL AND summary <> '') WHERE rn = 1)
+SELECT s.icao, s.notam_no, s.q_code, s.valid_from, s.valid_to, s.schedule, s.text, s.lower_limit,
+       s.upper_limit, s.created_time,
+       CASE WHEN (s.summary IS NULL OR s.summary = '') AND b.summary IS NOT NULL THEN b.summary
+            ELSE s.summary END AS summary
+FROM notice_store s LEFT JOIN best b ON s.text = b.text
+"""

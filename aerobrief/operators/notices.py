@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aerobrief import schemas
 from aerobrief.functions.notice_fields import decode_notice_columns
-from aerobrief.functions.text import collapse_ws, normalise_code
+from aerobrief.functions.text import collapse_ws, normalise_code, sql_code
 from aerobrief.functions.validity import with_validity_end
 from aerobrief.session import shared_dir
 from aerobrief.sources.tables import normalise_notices
@@ -224,3 +224,52 @@ def notice_status_at(store: DataFrame, instant: str) -> DataFrame:
         F.col("_to.ts").alias("to_ts"),
         status.alias("status"),
     )
+
+
+# Reference statements (DuckDB, over the tables as views) stating what the
+# jobs above return; the tests compare each job with its statement.
+_REST = ["q_code", "valid_from", "valid_to", "schedule", "text", "lower_limit", "upper_limit", "created_time"]
+
+
+def _sql_normalised(table: str, rank: str) -> str:
+    cols = ", ".join(f"nullif({c}, '') AS {c}" for c in NOTICE_COLUMNS if c != "icao")
+    return f"SELECT nullif({sql_code('icao')}, '') AS icao, {cols}, {rank} AS origin_rank FROM {table}"
+
+
+_SQL_MERGE_ORDER = ", ".join(
+    ["summary DESC NULLS LAST", "origin_rank"] + [f"{c} ASC NULLS LAST" for c in ["icao", "notam_no"] + _REST]
+)
+_SQL_FEED_RANK = "CASE feed WHEN 'sections' THEN 1 WHEN 'table' THEN 2 END"
+_COLS = ", ".join(NOTICE_COLUMNS)
+
+MERGED_STORE_SQL = f"""
+SELECT {_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY icao, notam_no ORDER BY {_SQL_MERGE_ORDER}) AS rn
+  FROM ({_sql_normalised("notice_store", "0")} UNION ALL {_sql_normalised("notice_snapshots", _SQL_FEED_RANK)})
+) WHERE rn = 1
+"""
+
+DEDUPLICATED_SNAPSHOTS_SQL = f"""
+SELECT {_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY icao, notam_no ORDER BY {_SQL_MERGE_ORDER}) AS rn
+  FROM ({_sql_normalised("notice_snapshots", _SQL_FEED_RANK)})
+) WHERE rn = 1
+"""
+
+UNION_FEEDS_SQL = f"""
+SELECT {_COLS}, 0 AS origin_rank FROM notice_store
+UNION ALL
+SELECT {_COLS}, {_SQL_FEED_RANK} AS origin_rank FROM notice_snapshots
+"""
+
+ORDERED_STORE_SQL = f"""
+SELECT row_number() OVER (ORDER BY coalesce(summary, '') DESC, icao NULLS LAST, notam_no NULLS LAST,
+       {", ".join(f"{c} NULLS LAST" for c in _REST)}, summary NULLS LAST) - 1 AS seq, {_COLS}
+FROM ({MERGED_STORE_SQL})
+"""
+
+READ_NOTICES_SQL = f"""
+SELECT feed, fetched_at, nullif({sql_code('icao')}, '') AS icao,
+       {", ".join(f"nullif({c}, '') AS {c}" for c in NOTICE_COLUMNS if c != "icao")}
+FROM notice_snapshots
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aerobrief import schemas
 from aerobrief.functions import html_records
-from aerobrief.functions.text import strip_ws
+from aerobrief.functions.text import sql_code, sql_strip, strip_ws
 
 NOTICE_TABLE = "notice_table"
 NOTICE_SECTIONS = "notice_sections"
@@ -175,3 +175,39 @@ def extract_json_reports(payloads: DataFrame) -> DataFrame:
             parsed["raw"].alias("raw"),
         )
     )
+
+
+# Reference statements (DuckDB, over the tables as views) stating what the
+# jobs above return; the tests compare each job with its statement.
+_USABLE = "status IS NOT NULL AND status < 400 AND body IS NOT NULL AND body <> ''"
+
+COLLECTION_MANIFEST_SQL = """
+SELECT p.provider, s.icao, replace(p.url_template, '{icao}', s.icao) AS url
+FROM stations s CROSS JOIN providers p
+"""
+
+USABLE_PAYLOADS_SQL = f"SELECT * FROM payloads WHERE {_USABLE}"
+
+LAST_LINES_SQL = f"""
+SELECT payload_id, provider, icao, fetched_at, 0 AS pos,
+       regexp_split_to_array(t, '\\r\\n|\\r|\\n')[-1] AS raw
+FROM (SELECT *, {sql_strip('body')} AS t FROM payloads WHERE provider = 'weather_text' AND {_USABLE})
+WHERE t <> ''
+"""
+
+JSON_REPORTS_SQL = f"""
+SELECT payload_id, provider, icao, fetched_at, 0 AS pos,
+       CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.raw') = 'VARCHAR'
+            THEN json_extract_string(body, '$.raw') END AS raw
+FROM payloads WHERE provider = 'weather_json' AND {_USABLE}
+"""
+
+PROVIDER_FETCH_HEALTH_SQL = f"""
+SELECT provider, {sql_code('icao')} AS icao, count(*) AS attempts,
+       count(*) FILTER (WHERE status IS NULL) AS transport_errors,
+       count(*) FILTER (WHERE status >= 400) AS http_errors,
+       count(*) FILTER (WHERE status < 400 AND (body IS NULL OR body = '')) AS empty_bodies,
+       count(*) FILTER (WHERE {_USABLE}) AS usable,
+       max(fetched_at) FILTER (WHERE {_USABLE}) AS last_usable_at
+FROM payloads GROUP BY ALL
+"""

@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerobrief.functions.notice_fields import REPLACEMENT_PATTERN, DECODED_FIELDS
-from aerobrief.functions.text import NOT_WS, blank_as_null, collapse_ws, is_pending, normalise_code, strip_ws
+from aerobrief.functions.text import (
+    NOT_WS, SQL_NOT_WS, blank_as_null, collapse_ws, is_pending, normalise_code, sql_code, sql_strip, strip_ws,
+)
+from aerobrief.functions.validity import sql_validity_end
 from aerobrief.operators.notices import merge_notices, validity_bounds
 from aerobrief.operators.payloads import reject_reason
 
@@ -205,3 +208,69 @@ def station_activity_overview(airports: DataFrame, counts: DataFrame, last_repor
             F.coalesce(F.col("requests"), F.lit(0)).cast("long").alias("requests"),
         )
     )
+
+
+# Reference statements (DuckDB, over the tables as views) stating what the
+# jobs above return; the tests compare each job with its statement.
+_PENDING = "(summary IS NULL OR summary = '')"
+
+STATION_NOTICE_COUNTS_SQL = f"""
+SELECT {sql_code('icao')} AS icao, count(*) AS notices,
+       count(*) FILTER (WHERE upper(valid_to) = 'PERM') AS permanent,
+       count(*) FILTER (WHERE ends_with(upper(valid_to), ' EST')) AS estimated,
+       count(*) FILTER (WHERE {_PENDING}) AS pending,
+       count(*) FILTER (WHERE regexp_matches(summary, '{SQL_NOT_WS}')) AS summarised
+FROM notice_store GROUP BY 1
+"""
+
+FEED_OVERLAP_SQL = f"""
+SELECT icao, count(*) FILTER (WHERE s AND NOT t) AS sections_only,
+       count(*) FILTER (WHERE t AND NOT s) AS table_only, count(*) FILTER (WHERE s AND t) AS both
+FROM (SELECT {sql_code('icao')} AS icao, notam_no, bool_or(feed = 'sections') AS s, bool_or(feed = 'table') AS t
+      FROM notice_snapshots WHERE notam_no IS NOT NULL AND notam_no <> '' GROUP BY 1, 2)
+GROUP BY icao
+"""
+
+QCODE_SUBJECT_COUNTS_SQL = """
+SELECT CASE WHEN regexp_full_match(ql, 'Q[A-Z]{4}') THEN substr(ql, 2, 2) END AS subject,
+       CASE WHEN regexp_full_match(ql, 'Q[A-Z]{4}') THEN substr(ql, 4, 2) END AS condition,
+       count(*) AS notices
+FROM (SELECT split_part(q_code, '/', 2) AS ql FROM notice_store) GROUP BY 1, 2
+"""
+
+_FROM_KIND, _FROM_TS = sql_validity_end("valid_from")
+_TO_KIND, _TO_TS = sql_validity_end("valid_to")
+
+NOTICE_STATUS_SQL = f"""
+SELECT icao, notam_no, from_ts, to_ts,
+       CASE WHEN fk NOT IN ('ok', 'permanent') OR tk NOT IN ('ok', 'permanent') THEN 'unknown'
+            WHEN from_ts > TIMESTAMP '2024-07-01 00:00:00' THEN 'future'
+            WHEN to_ts < TIMESTAMP '2024-07-01 00:00:00' THEN 'expired'
+            ELSE 'active' END AS status
+FROM (SELECT {sql_code('icao')} AS icao, notam_no, {_FROM_KIND} AS fk, {_FROM_TS} AS from_ts,
+             {_TO_KIND} AS tk, {_TO_TS} AS to_ts FROM notice_store)
+"""
+
+VALIDITY_DURATIONS_SQL = f"""
+SELECT icao, count(*) AS notices, min(h) AS min_hours, avg(h) AS avg_hours, max(h) AS max_hours
+FROM (SELECT {sql_code('icao')} AS icao, (epoch_us({_TO_TS}) - epoch_us({_FROM_TS})) / 3600000000.0 AS h
+      FROM notice_store WHERE {_FROM_KIND} = 'ok' AND {_TO_KIND} = 'ok')
+GROUP BY icao
+"""
+
+QUARANTINE_SQL = f"""
+SELECT feed, fetched_at, {sql_code('icao')} AS icao, notam_no,
+       CASE WHEN notam_no IS NULL OR notam_no = '' THEN 'no_number'
+            WHEN text IS NULL OR text = '' THEN 'no_text'
+            WHEN {_FROM_KIND} <> 'ok' THEN 'bad_start'
+            WHEN {_TO_KIND} NOT IN ('ok', 'permanent') THEN 'bad_end' END AS reason
+FROM notice_snapshots
+"""
+
+PROVIDER_LISTED = f"""(SELECT DISTINCT {sql_code('icao')} AS icao FROM stations
+  WHERE {sql_code('icao')} <> '' AND {sql_strip('airport_name')} <> '')"""
+
+STATIONS_WITHOUT_NOTICES_CODES_SQL = f"""
+SELECT icao FROM {PROVIDER_LISTED}
+WHERE icao NOT IN (SELECT {sql_code('icao')} FROM notice_store)
+"""

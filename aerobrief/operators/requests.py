@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerobrief.functions.text import normalise_code
+from aerobrief.functions.text import normalise_code, sql_code, sql_strip
 
 SESSION_GAP_MINUTES = 30
 SUPPORTED_CATEGORIES = ("METAR", "NOTAM")
@@ -191,3 +191,65 @@ def request_log_rows(served: DataFrame) -> DataFrame:
         F.col("category").alias("MessageType"),
         F.col("icao").alias("Airport"),
     )
+
+
+# Reference statements (DuckDB, over the tables as views) stating what the
+# jobs above return; the tests compare each job with its statement.
+_SQL_ONCE = "(SELECT DISTINCT ON (request_id) * FROM requests)"
+_SQL_ICAO = f"CASE WHEN channel = 'typed' THEN {sql_code('code')} ELSE code END"
+_SQL_VALIDATED = f"""(SELECT *,
+  CASE WHEN NOT coalesce(CASE WHEN channel = 'typed' THEN regexp_full_match(icao, '[A-Z]{{4}}')
+                              ELSE regexp_full_match(icao, '[A-Z0-9]+') END, false) THEN 'bad_code'
+       WHEN category IS NULL THEN 'no_category'
+       WHEN category NOT IN ('METAR', 'NOTAM') THEN 'unsupported_category'
+       ELSE 'ok' END AS status
+  FROM (SELECT *, {_SQL_ICAO} AS icao FROM {_SQL_ONCE}))"""
+
+VALIDATED_REQUESTS_SQL = f"SELECT request_id, channel, category, icao, status FROM {_SQL_VALIDATED}"
+
+DEDUPED_REQUESTS_SQL = f"SELECT * FROM {_SQL_ONCE}"
+
+REQUEST_VOLUME_DAILY_SQL = f"""
+SELECT CAST(ts AS DATE) AS day, category, {sql_code('code')} AS icao,
+       count(*) AS requests, count(DISTINCT user_id) AS users
+FROM {_SQL_ONCE} GROUP BY ALL
+"""
+
+USER_SESSIONS_SQL = f"""
+WITH r AS (SELECT user_id, ts, {sql_code('code')} AS icao FROM {_SQL_ONCE}),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY ts, new DESC ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests,
+       count(DISTINCT icao) AS stations
+FROM s GROUP BY user_id, sid
+"""
+
+USER_ACTIVITY_SQL = f"""
+SELECT user_id, count(*) AS requests, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(DISTINCT {sql_code('code')}) AS stations,
+       count(*) FILTER (WHERE category = 'NOTAM') AS notam, count(*) FILTER (WHERE category = 'METAR') AS metar,
+       count(*) FILTER (WHERE status <> 'ok') AS rejected
+FROM {_SQL_VALIDATED} GROUP BY user_id
+"""
+
+TOP_REQUESTED_STATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, icao) AS INTEGER) AS rank, icao, count(*) AS requests
+FROM {_SQL_VALIDATED} WHERE status = 'ok' GROUP BY icao ORDER BY rank LIMIT 10
+"""
+
+_SQL_LISTED = f"""(SELECT DISTINCT {sql_code('icao')} AS icao FROM stations
+  WHERE {sql_code('icao')} <> '' AND {sql_strip('airport_name')} <> '')"""
+
+UNKNOWN_STATION_REQUESTS_SQL = f"""
+SELECT icao, count(*) AS requests, count(DISTINCT user_id) AS users
+FROM {_SQL_VALIDATED} WHERE status = 'ok' AND icao NOT IN (SELECT icao FROM {_SQL_LISTED})
+GROUP BY icao
+"""
+
+REQUEST_LOG_SQL = f"""
+SELECT coalesce(first_name, '') AS "Name", coalesce(last_name, '') AS "Family", user_id AS "UserID",
+       coalesce(username, '') AS "Username", coalesce(phone, '') AS "Phone",
+       strftime(ts, '%Y-%m-%d %H:%M:%S') AS "DateTime", category AS "MessageType", icao AS "Airport"
+FROM {_SQL_VALIDATED} WHERE status = 'ok'
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerobrief.functions.metar import observation_columns
+from aerobrief.functions.text import SQL_WS
 
 GUST_ALERT_KNOTS = 35
 GAP_MINUTES = 180
@@ -136,3 +137,76 @@ def approx_temperature_quantiles(reports: DataFrame, accuracy: int = 10_000) ->
         .agg(F.count("temp").alias("reports"), q.alias("_q"))
         .select("icao", "reports", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+# Reference statements (DuckDB, over the tables as views) stating what the
+# jobs above return; the tests compare each job with its statement.
+def _sql_int(pattern: str, group: int = 1) -> str:
+    return f"TRY_CAST(nullif(regexp_extract(raw, '{pattern}', {group}), '') AS INTEGER)"
+
+
+_TEMP = "TRY_CAST(replace(nullif(regexp_extract(raw, '(M?[0-9]{2})/(M?[0-9]{2})', %d), ''), 'M', '-') AS INTEGER)"
+_VAPOUR = "(6.112 * pow(2.71828, (17.67 * {t}) / ({t} + 243.5)))"
+_WX = "([+-])?(RA|SN|FG|BR|TS|HZ|DZ)"
+_CLOUDS = "regexp_extract_all(raw, '((?:FEW|SCT|BKN|OVC)[0-9]{3})', 1)"
+
+OBSERVATION_SQL_COLUMNS = f"""
+  nullif(regexp_extract(raw, '^METAR{SQL_WS}([A-Z]{{4}})', 1), '') AS icao,
+  nullif(regexp_extract(raw, '{SQL_WS}([0-9]{{6}})Z', 1), '') AS day_time,
+  {_sql_int('([0-9]{3})([0-9]{2})(?:G([0-9]{2}))?KT', 1)} AS wind_dir,
+  {_sql_int('([0-9]{3})([0-9]{2})(?:G([0-9]{2}))?KT', 2)} AS wind_speed,
+  {_sql_int('([0-9]{3})([0-9]{2})(?:G([0-9]{2}))?KT', 3)} AS wind_gust,
+  nullif(regexp_extract(raw, '([0-9]{{3}}V[0-9]{{3}})', 1), '') AS wind_var,
+  {_sql_int('([0-9]{1,4})SM')} * 1609 AS vis,
+  {_CLOUDS}[1] AS cloud1, {_CLOUDS}[2] AS cloud2, {_CLOUDS}[3] AS cloud3, {_CLOUDS}[4] AS cloud4,
+  {_TEMP % 1} AS temp,
+  {_TEMP % 2} AS dew,
+  CASE WHEN {_TEMP % 1} <> 0 AND {_TEMP % 2} <> 0
+       THEN round(100 * {_VAPOUR.format(t=_TEMP % 2)} / {_VAPOUR.format(t=_TEMP % 1)}, 1) END AS humidity,
+  round({_sql_int('A([0-9]{4})')} / 100 * 33.8639, 1) AS pressure_hpa,
+  {_sql_int('A([0-9]{4})')} / 100 AS pressure_inch,
+  CASE WHEN len(regexp_extract_all(raw, '{_WX}', 2)) > 0
+       THEN array_to_string(regexp_extract_all(raw, '{_WX}', 2), ', ') END AS wx_phenomena,
+  nullif(regexp_extract(raw, '{_WX}', 1), '') AS intensity,
+  nullif(regexp_extract(raw, 'RMK{SQL_WS}(.+)$', 1), '') AS remarks,
+  raw AS raw_metar
+"""
+
+DECODED_OBSERVATIONS_SQL = f"SELECT report_id, {OBSERVATION_SQL_COLUMNS} FROM weather_reports"
+
+_STATION_OBS = f"""(SELECT * FROM (SELECT report_id, fetched_at, {OBSERVATION_SQL_COLUMNS}
+  FROM (SELECT DISTINCT ON (report_id) * FROM weather_reports)) WHERE icao IS NOT NULL)"""
+
+LATEST_OBSERVATION_SQL = f"""
+SELECT icao, report_id, fetched_at, temp, dew, wind_dir, wind_speed, wind_gust, vis, pressure_hpa, raw_metar
+FROM (SELECT *, row_number() OVER (PARTITION BY icao ORDER BY fetched_at DESC, report_id DESC) AS rn
+      FROM {_STATION_OBS}) WHERE rn = 1
+"""
+
+OBSERVATION_STATION_STATS_SQL = f"""
+SELECT icao, count(*) AS reports, min(temp) AS min_temp, max(temp) AS max_temp, avg(temp) AS avg_temp,
+       max(wind_speed) AS max_wind_speed, max(wind_gust) AS max_gust, avg(humidity) AS avg_humidity
+FROM {_STATION_OBS} GROUP BY icao
+"""
+
+PHENOMENA_FREQUENCY_SQL = f"""
+SELECT icao, phenomenon, count(*) AS hits, count(DISTINCT report_id) AS reports
+FROM (SELECT icao, report_id, unnest(string_split(wx_phenomena, ', ')) AS phenomenon
+      FROM {_STATION_OBS} WHERE wx_phenomena IS NOT NULL)
+GROUP BY ALL
+"""
+
+GUST_ALERTS_SQL = f"""
+SELECT report_id, icao, fetched_at, wind_dir, wind_speed, wind_gust
+FROM (SELECT report_id, fetched_at, {OBSERVATION_SQL_COLUMNS}
+      FROM (SELECT DISTINCT ON (report_id) * FROM weather_reports))
+WHERE wind_gust >= 35
+"""
+
+OBSERVATION_GAPS_SQL = f"""
+SELECT icao, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) // 60000000 AS gap_minutes
+FROM (SELECT icao, lag(fetched_at) OVER (PARTITION BY icao ORDER BY fetched_at) AS gap_start,
+             fetched_at AS gap_end
+      FROM (SELECT DISTINCT icao, fetched_at FROM {_STATION_OBS}))
+WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 10800000000
+"""

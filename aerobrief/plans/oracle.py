@@ -1,3 +1,46 @@
-"""Index of the DuckDB statements that state what a query returns."""
+"""Index of the DuckDB statements that state what a query returns.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement lives beside the operator it describes and reads the input
+tables registered as views under their own names.
+"""
+
+from aerobrief.operators import enrich, notices, payloads, reports, requests, weather
+
+ORACLE_SQL: dict[str, str] = {
+    "collection_manifest": payloads.COLLECTION_MANIFEST_SQL,
+    "usable_payloads": payloads.USABLE_PAYLOADS_SQL,
+    "extract_last_line": payloads.LAST_LINES_SQL,
+    "extract_json_reports": payloads.JSON_REPORTS_SQL,
+    "provider_fetch_health": payloads.PROVIDER_FETCH_HEALTH_SQL,
+    "read_notices": notices.READ_NOTICES_SQL,
+    "union_feeds": notices.UNION_FEEDS_SQL,
+    "deduplicate_notices": notices.DEDUPLICATED_SNAPSHOTS_SQL,
+    "merge_notice_store": notices.MERGED_STORE_SQL,
+    "replay_merge_history": notices.MERGED_STORE_SQL,
+    "publish_store": notices.MERGED_STORE_SQL,
+    "export_notices": notices.MERGED_STORE_SQL,
+    "order_notices": notices.ORDERED_STORE_SQL,
+    "decode_observations": weather.DECODED_OBSERVATIONS_SQL,
+    "latest_observation_per_station": weather.LATEST_OBSERVATION_SQL,
+    "observation_station_stats": weather.OBSERVATION_STATION_STATS_SQL,
+    "weather_phenomena_frequency": weather.PHENOMENA_FREQUENCY_SQL,
+    "wind_gust_alerts": weather.GUST_ALERTS_SQL,
+    "observation_gaps": weather.OBSERVATION_GAPS_SQL,
+    "validate_requests": requests.VALIDATED_REQUESTS_SQL,
+    "dedupe_requests": requests.DEDUPED_REQUESTS_SQL,
+    "request_volume_daily": requests.REQUEST_VOLUME_DAILY_SQL,
+    "user_sessions": requests.USER_SESSIONS_SQL,
+    "user_activity": requests.USER_ACTIVITY_SQL,
+    "top_requested_stations": requests.TOP_REQUESTED_STATIONS_SQL,
+    "unknown_station_requests": requests.UNKNOWN_STATION_REQUESTS_SQL,
+    "append_request_log": requests.REQUEST_LOG_SQL,
+    "station_notice_counts": reports.STATION_NOTICE_COUNTS_SQL,
+    "feed_overlap": reports.FEED_OVERLAP_SQL,
+    "qcode_subject_counts": reports.QCODE_SUBJECT_COUNTS_SQL,
+    "notice_status_at": reports.NOTICE_STATUS_SQL,
+    "notice_validity_durations": reports.VALIDITY_DURATIONS_SQL,
+    "quarantine_bad_notices": reports.QUARANTINE_SQL,
+    "pending_summaries": enrich.PENDING_SUMMARIES_SQL,
+    "pending_texts": enrich.PENDING_TEXTS_SQL,
+    "apply_summaries": enrich.APPLIED_SUMMARIES_SQL,
+}
