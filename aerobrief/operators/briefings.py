@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from aerobrief.functions.text import has_text, normalise_code, strip_ws
 from aerobrief.functions.validity import with_validity_end
+from aerobrief.session import ensure_checkpoint_dir
 
 PART_SIZE = 4000
 RULE = "-" * 27
@@ -98,29 +99,37 @@ def briefing_stations(airports: DataFrame, store: DataFrame) -> DataFrame:
     return airports.select("icao").unionByName(stored).distinct()
 
 
-def running_before(df: DataFrame, group: str, order: list[Column], value: str) -> DataFrame:
+def running_before(df: DataFrame, group: str, order: list[Column], value: str) -> tuple[DataFrame, DataFrame]:
     """Adds ``_before``: the sum of ``value`` over earlier rows of the same group.
 
+    Returns the rows and a per-group table ``(group, _rows, _sum)``.
+    ``value`` must be positive.
     Computed without putting a group in one task: rows are range-partitioned
-    by (group, order); a window per (partition, group) gives the total
-    inside each partition, and a small table with one row per (partition,
-    group) carries the totals of earlier partitions. Order columns must make
-    the order total.
+    by (group, order), so each partition holds a contiguous slice of the
+    order; a window per (partition, group) gives running totals inside each
+    slice, and a small table with one row per (partition, group) carries
+    the totals of earlier slices. Order columns must make the order total.
     """
     ordered = df.repartitionByRange(F.col(group), *order).withColumn("_part", F.spark_partition_id())
-    local_w = (
-        Window.partitionBy("_part", group).orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    slice_w = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ordered.withColumn("_local", F.coalesce(F.sum(value).over(slice_w), F.lit(0)))
+    # Read from the window output, which is already clustered by (_part,
+    # group): no second shuffle. Values are positive, so the largest
+    # inclusive running total is the slice total.
+    slices = local.groupBy("_part", group).agg(
+        F.max(F.col("_local") + F.col(value)).alias("_slice_sum"), F.count(F.lit(1)).alias("_slice_rows")
     )
-    local = ordered.withColumn("_local", F.coalesce(F.sum(value).over(local_w), F.lit(0)))
-    totals = ordered.groupBy("_part", group).agg(F.sum(value).alias("_total"))
     carry_w = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carries = totals.select("_part", group, F.coalesce(F.sum("_total").over(carry_w), F.lit(0)).alias("_carry"))
-    return (
+    carries = slices.select(
+        "_part", group, F.coalesce(F.sum("_slice_sum").over(carry_w), F.lit(0)).alias("_carry")
+    )
+    rows = (
         local.join(carries, ["_part", group])
         .withColumn("_before", F.col("_carry") + F.col("_local"))
         .drop("_part", "_local", "_carry")
     )
+    totals = slices.groupBy(group).agg(F.sum("_slice_rows").alias("_rows"), F.sum("_slice_sum").alias("_sum"))
+    return rows, totals
 
 
 def notice_entries(store: DataFrame, offset_hours: float = 3.5) -> DataFrame:
@@ -140,12 +149,17 @@ def notice_pieces(store: DataFrame, airports: DataFrame, offset_hours: float = 3
     the first.
     """
     entries = notice_entries(store, offset_hours).withColumn("_len", F.length("entry") + 1)
-    positioned = running_before(entries, "icao", entry_order(), "_len")
-    stations = attach_airport_names(briefing_stations(airports, store), airports)
-    counts = entries.groupBy("icao").agg(F.count(F.lit(1)).alias("_entries"))
-    heads = stations.join(counts, "icao", "left").select(
+    positioned, _ = running_before(entries, "icao", entry_order(), "_len")
+    # Every later step reads the positioned entries; save them once to the
+    # shared checkpoint folder instead of rendering and shuffling them again
+    # for each branch.
+    ensure_checkpoint_dir(store.sparkSession)
+    positioned = positioned.select("icao", "entry", "_len", "_before").checkpoint(eager=True)
+    totals = positioned.groupBy("icao").agg(F.count(F.lit(1)).alias("_rows"))
+    named = attach_airport_names(airports.select("icao").unionByName(totals.select("icao")).distinct(), airports)
+    heads = named.join(totals, "icao", "left").select(
         "icao",
-        F.when(F.col("_entries").isNotNull(), notice_heading(F.col("airport_name"), F.col("icao")))
+        F.when(F.col("_rows").isNotNull(), notice_heading(F.col("airport_name"), F.col("icao")))
         .otherwise(no_notices_text(F.col("icao"))).alias("piece"),
     )
     head_len = heads.select("icao", F.length("piece").alias("_head"))

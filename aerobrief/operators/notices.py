@@ -19,7 +19,7 @@ from aerobrief import schemas
 from aerobrief.functions.notice_fields import decode_notice_columns
 from aerobrief.functions.text import collapse_ws, normalise_code, sql_code
 from aerobrief.functions.validity import with_validity_end
-from aerobrief.session import shared_dir
+from aerobrief.session import ensure_checkpoint_dir
 from aerobrief.sources.tables import normalise_notices
 
 NOTICE_COLUMNS = schemas.NOTICE_COLUMNS
@@ -139,8 +139,7 @@ def global_sequence(df: DataFrame, order: list[Column], name: str = "seq") -> Da
     driver-free prefix sum.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    ensure_checkpoint_dir(spark)
     sorted_rows = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())

@@ -53,6 +53,12 @@ def reject_reason(status: Column, body: Column) -> Column:
     )
 
 
+def is_usable(status: Column, body: Column) -> Column:
+    """Arrived (status below 400) with a non-empty body; plain comparisons, so
+    the scan can skip row groups."""
+    return status.isNotNull() & (status < 400) & body.isNotNull() & (body != "")
+
+
 def usable_payloads(payloads: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Responses that arrived (status below 400) and carry a non-empty body.
 
@@ -67,7 +73,7 @@ def usable_payloads(payloads: DataFrame, observation: Observation | None = None)
             observation,
             *[F.count_if(reason == r).alias(r) for r in ("transport_error", "http_error", "empty_body")],
         )
-    return payloads.where(reason.isNull())
+    return payloads.where(is_usable(F.col("status"), F.col("body")))
 
 
 def reject_counts(payloads: DataFrame) -> DataFrame:

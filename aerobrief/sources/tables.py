@@ -7,9 +7,8 @@ root folder, one ``<name>.parquet`` per table; the readers take that root
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aerobrief import schemas
 from aerobrief.functions.text import blank_as_null, normalise_code, strip_ws
@@ -45,16 +44,14 @@ def read_table(spark: SparkSession, root: str, name: str, *, missing_ok: bool =
 
 
 def with_file_order(df: DataFrame) -> DataFrame:
-    """Add ``ordinal``, the 0-based row position in file order.
+    """Add ``ordinal``, a key that increases with row position in file order.
 
     Used only for the small fixed lookup lists (airports, glossary), whose
-    meaning depends on line order: it must be assigned before any shuffle.
-    ``zipWithIndex`` keeps partition order, which for a file scan is file
-    order, and costs one extra job rather than a single-partition window.
+    meaning depends on line order. It is assigned at the scan, before any
+    shuffle: the partition index and the row's place inside its partition,
+    which for a single-file list is file order.
     """
-    schema = T.StructType(list(df.schema.fields) + [T.StructField("ordinal", T.LongType(), False)])
-    indexed = df.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
-    return df.sparkSession.createDataFrame(indexed, schema)
+    return df.withColumn("ordinal", F.monotonically_increasing_id())
 
 
 def airports(stations: DataFrame) -> DataFrame:
@@ -80,9 +77,15 @@ def read_airports(spark: SparkSession, root: str) -> DataFrame:
 def glossary_terms(glossary: DataFrame) -> DataFrame:
     """One row per exact term: first position and last expansion, untrimmed.
 
-    ``glossary`` must already carry ``ordinal``.
+    ``glossary`` must already carry ``ordinal``; the result's ``ordinal`` is
+    the 0-based row position of the term's first row. The glossary is a
+    fixed list of a few dozen rows, so numbering its rows in one task is
+    cheap and bounded.
     """
-    return glossary.where(F.col("term").isNotNull()).groupBy("term").agg(
+    numbered = glossary.withColumn(
+        "ordinal", (F.row_number().over(Window.orderBy("ordinal")) - 1).cast("long")
+    )
+    return numbered.where(F.col("term").isNotNull()).groupBy("term").agg(
         F.max_by("expansion", "ordinal").alias("expansion"),
         F.min("ordinal").alias("ordinal"),
     )
