@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerobrief.functions.text import has_text, normalise_code, strip_ws
+from aerobrief.functions.text import has_text, normalise_code, sql_code, strip_ws
+from aerobrief.sources.tables import AIRPORTS_SQL
 from aerobrief.functions.validity import with_validity_end
 from aerobrief.session import ensure_checkpoint_dir
 
@@ -303,3 +304,30 @@ def answer_requests(validated: DataFrame, notice_parts: DataFrame, weather: Data
         F.lit(None).cast("int").alias("part_no"), F.lit(None).cast("string").alias("part"),
     )
     return answered.unionByName(rejected)
+
+
+# Reference statements (DuckDB, over the tables as views) stating what the
+# jobs above return; the tests compare each job with its statement.
+ATTACH_AIRPORT_NAMES_SQL = f"""
+SELECT c.icao, coalesce(a.name, 'Unknown Airport (' || c.icao || ')') AS airport_name
+FROM (SELECT DISTINCT {sql_code('icao')} AS icao FROM notice_store) c
+LEFT JOIN ({AIRPORTS_SQL}) a ON a.icao = c.icao
+"""
+
+WEATHER_BRIEFINGS_SQL = f"""
+WITH usable AS (
+  SELECT {sql_code('icao')} AS icao, fetched_at, payload_id,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.raw') = 'VARCHAR'
+              THEN json_extract_string(body, '$.raw') END AS raw
+  FROM payloads
+  WHERE provider = 'weather_json' AND status IS NOT NULL AND status < 400 AND body IS NOT NULL AND body <> ''),
+newest AS (SELECT icao, raw FROM (
+  SELECT *, row_number() OVER (PARTITION BY icao ORDER BY fetched_at DESC, payload_id DESC) AS rn FROM usable)
+  WHERE rn = 1),
+codes AS (SELECT icao FROM ({AIRPORTS_SQL})
+          UNION SELECT {sql_code('icao')} FROM payloads WHERE provider = 'weather_json')
+SELECT c.icao,
+       '**METAR for ' || c.icao || '**' || chr(10) || chr(10) ||
+       coalesce(n.raw, 'Was unable to fetch METAR for ' || c.icao || '.') || chr(10) AS briefing
+FROM codes c LEFT JOIN newest n ON n.icao = c.icao
+"""

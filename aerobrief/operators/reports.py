@@ -14,6 +14,7 @@ from aerobrief.functions.text import (
     NOT_WS, SQL_NOT_WS, blank_as_null, collapse_ws, is_pending, normalise_code, sql_code, sql_strip, strip_ws,
 )
 from aerobrief.functions.validity import sql_validity_end
+from aerobrief.sources.tables import AIRPORTS_SQL
 from aerobrief.operators.notices import merge_notices, validity_bounds
 from aerobrief.operators.payloads import reject_reason
 
@@ -267,10 +268,16 @@ SELECT feed, fetched_at, {sql_code('icao')} AS icao, notam_no,
 FROM notice_snapshots
 """
 
-PROVIDER_LISTED = f"""(SELECT DISTINCT {sql_code('icao')} AS icao FROM stations
-  WHERE {sql_code('icao')} <> '' AND {sql_strip('airport_name')} <> '')"""
 
-STATIONS_WITHOUT_NOTICES_CODES_SQL = f"""
-SELECT icao FROM {PROVIDER_LISTED}
+STATIONS_WITHOUT_NOTICES_SQL = f"""
+SELECT icao, name FROM ({AIRPORTS_SQL})
 WHERE icao NOT IN (SELECT {sql_code('icao')} FROM notice_store)
 """
+
+AIRPORT_LIST_CONFLICTS_SQL = f"""
+SELECT g.icao, g.rows, g.names, a.name AS kept_name FROM (
+  SELECT {sql_code('icao')} AS icao, count(*) AS rows,
+         list_sort(list_distinct(list(nullif({sql_strip('airport_name')}, '')))) AS names
+  FROM stations GROUP BY 1 HAVING count(*) > 1) g
+LEFT JOIN ({AIRPORTS_SQL}) a ON a.icao = g.icao
+"""

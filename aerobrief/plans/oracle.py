@@ -4,9 +4,16 @@ Each statement lives beside the operator it describes and reads the input
 tables registered as views under their own names.
 """
 
-from aerobrief.operators import enrich, notices, payloads, reports, requests, weather
+from aerobrief.operators import briefings, enrich, notices, payloads, reports, requests, weather
+from aerobrief.sources import tables
 
 ORACLE_SQL: dict[str, str] = {
+    "read_airports": tables.AIRPORTS_SQL,
+    "read_glossary": tables.GLOSSARY_SQL,
+    "attach_airport_names": briefings.ATTACH_AIRPORT_NAMES_SQL,
+    "weather_briefings": briefings.WEATHER_BRIEFINGS_SQL,
+    "stations_without_notices": reports.STATIONS_WITHOUT_NOTICES_SQL,
+    "airport_list_conflicts": reports.AIRPORT_LIST_CONFLICTS_SQL,
     "collection_manifest": payloads.COLLECTION_MANIFEST_SQL,
     "usable_payloads": payloads.USABLE_PAYLOADS_SQL,
     "extract_last_line": payloads.LAST_LINES_SQL,

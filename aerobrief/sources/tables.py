@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerobrief import schemas
-from aerobrief.functions.text import blank_as_null, normalise_code, strip_ws
+from aerobrief.functions.text import blank_as_null, normalise_code, sql_code, sql_strip, strip_ws
 from aerobrief.sinks import files
 
 TABLE_SCHEMAS = {
@@ -115,3 +115,19 @@ def normalise_notices(df: DataFrame) -> DataFrame:
 def read_notices(spark: SparkSession, root: str) -> DataFrame:
     """The feeds' notice snapshots with normalised codes and '' as null."""
     return normalise_notices(read_table(spark, root, "notice_snapshots"))
+
+
+# Reference statements (DuckDB, over the tables as views) stating what the
+# readers above return; the tests compare each reader with its statement.
+AIRPORTS_SQL = f"""
+SELECT icao, arg_max(name, ord) AS name FROM (
+  SELECT {sql_code('icao')} AS icao, {sql_strip('airport_name')} AS name, ord
+  FROM (SELECT *, row_number() OVER () AS ord FROM stations))
+WHERE icao <> '' AND name <> '' GROUP BY icao
+"""
+
+GLOSSARY_SQL = """
+SELECT term, arg_max(expansion, ord) AS expansion, min(ord) AS ordinal
+FROM (SELECT *, row_number() OVER () - 1 AS ord FROM glossary)
+WHERE term IS NOT NULL GROUP BY term
+"""
