@@ -272,3 +272,24 @@ SELECT feed, fetched_at, nullif({sql_code('icao')}, '') AS icao,
        {", ".join(f"nullif({c}, '') AS {c}" for c in NOTICE_COLUMNS if c != "icao")}
 FROM notice_snapshots
 """
+
+COLLAPSED_STORE_SQL = f"""
+SELECT {_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY icao, notam_no ORDER BY {_SQL_MERGE_ORDER}) AS rn
+  FROM ({_sql_normalised("notice_store", "0")})
+) WHERE rn = 1
+"""
+
+NOTICE_CHANGES_SQL = f"""
+SELECT n.icao, n.notam_no,
+       CASE WHEN o.icao IS NULL AND o.notam_no IS NULL AND o.found IS NULL THEN 'added'
+            WHEN n.summary IS DISTINCT FROM o.summary
+                 AND {" AND ".join(f"n.{c} IS NOT DISTINCT FROM o.{c}" for c in _REST)} THEN 'summary'
+            WHEN n.text IS DISTINCT FROM o.text THEN 'text'
+            ELSE 'other' END AS change,
+       o.text AS old_text, n.text AS new_text, o.summary AS old_summary, n.summary AS new_summary
+FROM ({MERGED_STORE_SQL}) n
+LEFT JOIN (SELECT *, true AS found FROM ({COLLAPSED_STORE_SQL})) o
+  ON n.icao IS NOT DISTINCT FROM o.icao AND n.notam_no IS NOT DISTINCT FROM o.notam_no
+WHERE o.found IS NULL OR {" OR ".join(f"n.{c} IS DISTINCT FROM o.{c}" for c in _REST + ["summary"])}
+"""

@@ -16,6 +16,8 @@ from aerobrief.functions.text import (
 from aerobrief.functions.validity import sql_validity_end
 from aerobrief.sources.tables import AIRPORTS_SQL
 from aerobrief.operators.notices import merge_notices, validity_bounds
+from aerobrief.operators.requests import VALIDATED_REQUESTS_SQL
+from aerobrief.operators.weather import OBSERVATION_SQL_COLUMNS
 from aerobrief.operators.payloads import reject_reason
 
 QUALIFIER = r"\AQ[A-Z]{4}\z"
@@ -281,3 +283,15 @@ SELECT g.icao, g.rows, g.names, a.name AS kept_name FROM (
   FROM stations GROUP BY 1 HAVING count(*) > 1) g
 LEFT JOIN ({AIRPORTS_SQL}) a ON a.icao = g.icao
 """
+
+STATION_ACTIVITY_OVERVIEW_SQL = f"""
+SELECT a.icao, a.name, coalesce(c.notices, 0) AS notices, coalesce(c.pending, 0) AS pending,
+       w.last_report_at, coalesce(r.requests, 0) AS requests
+FROM ({AIRPORTS_SQL}) a
+LEFT JOIN ({STATION_NOTICE_COUNTS_SQL}) c ON c.icao = a.icao
+LEFT JOIN (SELECT icao, max(fetched_at) AS last_report_at
+           FROM (SELECT fetched_at, {OBSERVATION_SQL_COLUMNS} FROM weather_reports)
+           WHERE icao IS NOT NULL GROUP BY icao) w ON w.icao = a.icao
+LEFT JOIN (SELECT icao, count(*) AS requests FROM ({VALIDATED_REQUESTS_SQL}) WHERE status = 'ok' GROUP BY icao) r
+  ON r.icao = a.icao
+"""

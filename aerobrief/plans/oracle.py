@@ -27,6 +27,8 @@ ORACLE_SQL: dict[str, str] = {
     "publish_store": notices.MERGED_STORE_SQL,
     "export_notices": notices.MERGED_STORE_SQL,
     "order_notices": notices.ORDERED_STORE_SQL,
+    "notice_changes": notices.NOTICE_CHANGES_SQL,
+    "station_activity_overview": reports.STATION_ACTIVITY_OVERVIEW_SQL,
     "decode_observations": weather.DECODED_OBSERVATIONS_SQL,
     "latest_observation_per_station": weather.LATEST_OBSERVATION_SQL,
     "observation_station_stats": weather.OBSERVATION_STATION_STATS_SQL,
