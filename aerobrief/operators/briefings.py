@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aerobrief.functions.text import has_text, normalise_code, sql_code, strip_ws
 from aerobrief.sources.tables import AIRPORTS_SQL
 from aerobrief.functions.validity import with_validity_end
+from aerobrief.operators.lookups import lookup
 from aerobrief.session import ensure_checkpoint_dir
 
 PART_SIZE = 4000
@@ -40,10 +41,10 @@ def unknown_name(icao: Column) -> Column:
 def attach_airport_names(codes: DataFrame, airports: DataFrame) -> DataFrame:
     """Adds ``airport_name``: the listed name or ``Unknown Airport (<icao>)``.
 
-    The airport list is a fixed lookup of about a thousand rows, so it is
-    broadcast and ``codes`` is never shuffled.
+    The airport list is a fixed lookup of about a thousand rows; it is
+    broadcast after a size check, so ``codes`` is not shuffled.
     """
-    named = codes.join(F.broadcast(airports.select("icao", F.col("name").alias("_name"))), "icao", "left")
+    named = codes.join(lookup(airports.select("icao", F.col("name").alias("_name"))), "icao", "left")
     return named.withColumn("airport_name", F.coalesce(F.col("_name"), unknown_name(F.col("icao")))).drop("_name")
 
 

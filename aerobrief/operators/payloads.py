@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from aerobrief import schemas
 from aerobrief.functions import html_records
 from aerobrief.functions.text import sql_code, sql_strip, strip_ws
+from aerobrief.operators.lookups import lookup
 
 NOTICE_TABLE = "notice_table"
 NOTICE_SECTIONS = "notice_sections"
@@ -34,10 +35,11 @@ def collection_manifest(stations: DataFrame, providers: DataFrame) -> DataFrame:
     """One (provider, icao, url) row per station and provider.
 
     Codes are used exactly as listed: no trimming, case change or
-    deduplication. The provider list is a fixed handful of rows, so it is
-    broadcast and the station list is never shuffled.
+    deduplication. The output is by definition every (station, provider)
+    pair; the provider list is a handful of rows, broadcast after a size
+    check, so the station list is never shuffled.
     """
-    return stations.select("icao").join(F.broadcast(providers), how="cross").select(
+    return stations.select("icao").crossJoin(lookup(providers)).select(
         "provider",
         "icao",
         F.replace(F.col("url_template"), F.lit("{icao}"), F.col("icao")).alias("url"),

@@ -14,6 +14,7 @@ from aerobrief.functions.text import (
     NOT_WS, SQL_NOT_WS, blank_as_null, collapse_ws, is_pending, normalise_code, sql_code, sql_strip, strip_ws,
 )
 from aerobrief.functions.validity import sql_validity_end
+from aerobrief.operators.lookups import lookup
 from aerobrief.sources.tables import AIRPORTS_SQL
 from aerobrief.operators.notices import merge_notices, validity_bounds
 from aerobrief.operators.requests import VALIDATED_REQUESTS_SQL
@@ -147,7 +148,7 @@ def airport_list_conflicts(stations: DataFrame, airports: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("rows"),
         F.array_sort(F.collect_set(names)).alias("names"),
     ).where(F.col("rows") > 1)
-    return grouped.join(F.broadcast(airports.select("icao", F.col("name").alias("kept_name"))), "icao", "left")
+    return grouped.join(lookup(airports.select("icao", F.col("name").alias("kept_name"))), "icao", "left")
 
 
 def provider_fetch_health(payloads: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerobrief.functions.text import normalise_code, sql_code, sql_strip
+from aerobrief.operators.lookups import lookup
 
 SESSION_GAP_MINUTES = 30
 SUPPORTED_CATEGORIES = ("METAR", "NOTAM")
@@ -170,7 +171,7 @@ def unknown_station_requests(requests: DataFrame, airports: DataFrame) -> DataFr
     """Valid requests for codes missing from the airport list, per code."""
     return (
         valid_requests(requests)
-        .join(F.broadcast(airports.select("icao")), "icao", "left_anti")
+        .join(lookup(airports.select("icao")), "icao", "left_anti")
         .groupBy("icao")
         .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("user_id").alias("users"))
     )
