@@ -167,20 +167,36 @@ def extract_last_line(payloads: DataFrame) -> DataFrame:
     )
 
 
+def json_string_field(body: Column, field: str) -> Column:
+    """The top-level ``field`` of a JSON object when it is a JSON string, else null.
+
+    The body is parsed once as a variant, which gives the field's JSON type,
+    so a number or object in the field gives null rather than its text.
+    Objects with repeated keys are valid JSON but not valid variants; for
+    those the last value is read with ``from_json``.
+    """
+    v = F.try_parse_json(body)
+    value = F.try_variant_get(v, f"$.{field}", "string")
+    is_string = F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant")) == "STRING"
+    repeated_keys = v.isNull() & F.from_json(body, f"`{field}` string", {"mode": "PERMISSIVE"})[field].isNotNull()
+    return F.when(is_string, value).when(
+        repeated_keys, F.from_json(body, f"`{field}` string", {"mode": "PERMISSIVE"})[field]
+    )
+
+
 def extract_json_reports(payloads: DataFrame) -> DataFrame:
     """The top-level ``raw`` field of every usable JSON weather response.
 
-    Null when the field is missing or JSON null, or when the body is not a
-    valid JSON object.
+    Null when the field is missing, JSON null or not a string, or when the
+    body is not a valid JSON object.
     """
-    parsed = F.from_json(F.col("body"), "raw string", {"mode": "PERMISSIVE"})
     return (
         usable_payloads(payloads)
         .where(F.col("provider") == WEATHER_JSON)
         .select(
             "payload_id", "provider", "icao", "fetched_at",
             F.lit(0).alias("pos"),
-            parsed["raw"].alias("raw"),
+            json_string_field(F.col("body"), "raw").alias("raw"),
         )
     )
 
