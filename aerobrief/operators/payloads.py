@@ -118,9 +118,25 @@ def _html_extractor(finder):
     return run
 
 
-def _extract_html(payloads: DataFrame, provider: str, finder) -> DataFrame:
-    source = usable_payloads(payloads).where(F.col("provider") == provider).select(
-        "payload_id", "provider", "icao", "fetched_at", "body"
+def may_hold(body: Column, tag: str, marker: str) -> Column:
+    """False only for bodies that cannot contain the layout, so they skip Python.
+
+    Tag names cannot be written with character references, so the layout's
+    tag must appear literally; the id marker must appear literally unless the
+    body uses numeric character references, which could spell it.
+    """
+    lowered = F.lower(body)
+    return (F.instr(lowered, f"<{tag}") > 0) & (
+        (F.instr(body, marker) > 0) | (F.instr(body, "&#") > 0)
+    )
+
+
+def _extract_html(payloads: DataFrame, provider: str, finder, tag: str, marker: str) -> DataFrame:
+    source = (
+        usable_payloads(payloads)
+        .where(F.col("provider") == provider)
+        .where(may_hold(F.col("body"), tag, marker))
+        .select("payload_id", "provider", "icao", "fetched_at", "body")
     )
     return _spread(source).mapInPandas(_html_extractor(finder), schema=schemas.RECORDS)
 
@@ -134,7 +150,7 @@ def extract_table_records(payloads: DataFrame) -> DataFrame:
     second cell; empty texts are dropped. ``pos`` is the rank among kept
     rows of the page.
     """
-    return _extract_html(payloads, NOTICE_TABLE, html_records.table_records)
+    return _extract_html(payloads, NOTICE_TABLE, html_records.table_records, "table", "form1")
 
 
 def extract_section_records(payloads: DataFrame) -> DataFrame:
@@ -143,7 +159,7 @@ def extract_section_records(payloads: DataFrame) -> DataFrame:
     Every ``section`` whose id starts with ``notam-`` gives one record, in
     document order, including empty sections.
     """
-    return _extract_html(payloads, NOTICE_SECTIONS, html_records.section_records)
+    return _extract_html(payloads, NOTICE_SECTIONS, html_records.section_records, "section", "notam-")
 
 
 def extract_last_line(payloads: DataFrame) -> DataFrame:

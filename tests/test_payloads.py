@@ -51,3 +51,16 @@ def test_manifest_keeps_codes_as_listed(spark):
     out = sorted(r["url"] for r in payloads.collection_manifest(stations, providers).collect())
     assert out == ["https://x/ oiii/ oiii", "https://x/OIII/OIII", "https://x/OIII/OIII"]
     assert payloads.collection_manifest(stations, providers).where(F.col("icao") == "OIII").count() == 2
+
+
+def test_prefilter_keeps_pages_written_with_character_references(spark):
+    # Made-up pages: the id is spelled with numeric character references.
+    df = _payloads(spark, [
+        ("notice_sections", 200, '<section id="&#110;otam-1">A0001/24 E) X</section>'),
+        ("notice_sections", 200, "<p>No active notices</p>"),
+        ("notice_table", 200, '<form id="&#102;orm1"><div><table><tr><td><table></table><table></table>'
+                              '<table><tr><td>h</td><td>h</td></tr><tr><td>1</td><td>A0001/24</td></tr>'
+                              '</table></td></tr></table></div></form>'),
+    ])
+    assert [r["raw"] for r in payloads.extract_section_records(df).collect()] == ["A0001/24 E) X"]
+    assert [r["raw"] for r in payloads.extract_table_records(df).collect()] == ["A0001/24"]
