@@ -1,7 +1,7 @@
 """Column expressions that decode a METAR report line into 20 typed fields.
 
-The decoder reproduces the long-standing behaviour of the collection
-scripts, quirks included, so decoded history stays comparable:
+The decoder keeps long-standing decoding conventions, quirks included, so
+that reports decoded today compare with reports decoded before:
 
 * only knots are read; ``VRB`` and ``MPS`` winds give nothing, and a
   three-digit speed such as ``270100KT`` reads as 701 degrees at 0 knots;

@@ -47,7 +47,7 @@ def has_text(col: Column) -> Column:
     return F.coalesce(strip_ws(col) != F.lit(""), F.lit(False))
 
 
-# The same whitespace class in RE2 spelling, for the DuckDB reference
+# The same whitespace class in RE2 spelling, for the DuckDB result
 # statements that state what the jobs return.
 SQL_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 SQL_NOT_WS = SQL_WS.replace("[", "[^", 1)

@@ -307,7 +307,7 @@ def answer_requests(validated: DataFrame, notice_parts: DataFrame, weather: Data
     return answered.unionByName(rejected)
 
 
-# Reference statements (DuckDB, over the tables as views) stating what the
+# Result statements (DuckDB, over the tables as views) stating what the
 # jobs above return; the tests compare each job with its statement.
 ATTACH_AIRPORT_NAMES_SQL = f"""
 SELECT c.icao, coalesce(a.name, 'Unknown Airport (' || c.icao || ')') AS airport_name

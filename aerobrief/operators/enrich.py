@@ -168,7 +168,7 @@ def glossary_term_hits(store: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB, over the tables as views) stating what the
+# Result statements (DuckDB, over the tables as views) stating what the
 # jobs above return; the tests compare each job with its statement.
 PENDING_SUMMARIES_SQL = "SELECT * FROM notice_store WHERE summary IS NULL OR summary = ''"
 

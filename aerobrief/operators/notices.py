@@ -136,7 +136,7 @@ def global_sequence(df: DataFrame, order: list[Column], name: str = "seq") -> Da
     checkpoint (so the position is stable even if a task is retried), then
     each row's position is its rank inside its partition plus the row count
     of all earlier partitions. Only one row per partition reaches the
-    driver-free prefix sum.
+    prefix sum over that small table.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -225,7 +225,7 @@ def notice_status_at(store: DataFrame, instant: str) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB, over the tables as views) stating what the
+# Result statements (DuckDB, over the tables as views) stating what the
 # jobs above return; the tests compare each job with its statement.
 _REST = ["q_code", "valid_from", "valid_to", "schedule", "text", "lower_limit", "upper_limit", "created_time"]
 

@@ -217,7 +217,7 @@ def extract_json_reports(payloads: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB, over the tables as views) stating what the
+# Result statements (DuckDB, over the tables as views) stating what the
 # jobs above return; the tests compare each job with its statement.
 _USABLE = "status IS NOT NULL AND status < 400 AND body IS NOT NULL AND body <> ''"
 

@@ -214,7 +214,7 @@ def station_activity_overview(airports: DataFrame, counts: DataFrame, last_repor
     )
 
 
-# Reference statements (DuckDB, over the tables as views) stating what the
+# Result statements (DuckDB, over the tables as views) stating what the
 # jobs above return; the tests compare each job with its statement.
 _PENDING = "(summary IS NULL OR summary = '')"
 

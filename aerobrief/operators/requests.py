@@ -194,7 +194,7 @@ def request_log_rows(served: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB, over the tables as views) stating what the
+# Result statements (DuckDB, over the tables as views) stating what the
 # jobs above return; the tests compare each job with its statement.
 _SQL_ONCE = "(SELECT DISTINCT ON (request_id) * FROM requests)"
 _SQL_ICAO = f"CASE WHEN channel = 'typed' THEN {sql_code('code')} ELSE code END"

@@ -139,7 +139,7 @@ def approx_temperature_quantiles(reports: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-# Reference statements (DuckDB, over the tables as views) stating what the
+# Result statements (DuckDB, over the tables as views) stating what the
 # jobs above return; the tests compare each job with its statement.
 def _sql_int(pattern: str, group: int = 1) -> str:
     return f"TRY_CAST(nullif(regexp_extract(raw, '{pattern}', {group}), '') AS INTEGER)"

@@ -117,7 +117,7 @@ def read_notices(spark: SparkSession, root: str) -> DataFrame:
     return normalise_notices(read_table(spark, root, "notice_snapshots"))
 
 
-# Reference statements (DuckDB, over the tables as views) stating what the
+# Result statements (DuckDB, over the tables as views) stating what the
 # readers above return; the tests compare each reader with its statement.
 AIRPORTS_SQL = f"""
 SELECT icao, arg_max(name, ord) AS name FROM (

@@ -1,4 +1,4 @@
-"""Jobs without a reference statement, checked on the sf0.01 tables."""
+"""Jobs without a result statement, checked on the sf0.01 tables."""
 
 import re
 
