@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerobrief.functions.text import has_text, normalise_code, sql_code, strip_ws
+from aerobrief.operators.notices import MERGED_STORE_SQL
 from aerobrief.sources.tables import AIRPORTS_SQL
 from aerobrief.functions.validity import with_validity_end
 from aerobrief.operators.lookups import lookup
@@ -332,3 +333,9 @@ SELECT c.icao,
        coalesce(n.raw, 'Was unable to fetch METAR for ' || c.icao || '.') || chr(10) AS briefing
 FROM codes c LEFT JOIN newest n ON n.icao = c.icao
 """
+
+MERGED_NOTICES_BY_AIRPORT_SQL = f"""
+SELECT m.icao, coalesce(a.name, 'Unknown Airport (' || m.icao || ')') AS airport_name,
+       m.notam_no, m.valid_from, m.valid_to, m.text, m.summary
+FROM ({MERGED_STORE_SQL}) m LEFT JOIN ({AIRPORTS_SQL}) a ON a.icao = m.icao
+"""

@@ -12,6 +12,7 @@ ORACLE_SQL: dict[str, str] = {
     "read_glossary": tables.GLOSSARY_SQL,
     "attach_airport_names": briefings.ATTACH_AIRPORT_NAMES_SQL,
     "weather_briefings": briefings.WEATHER_BRIEFINGS_SQL,
+    "merged_notices_by_airport": briefings.MERGED_NOTICES_BY_AIRPORT_SQL,
     "stations_without_notices": reports.STATIONS_WITHOUT_NOTICES_SQL,
     "airport_list_conflicts": reports.AIRPORT_LIST_CONFLICTS_SQL,
     "collection_manifest": payloads.COLLECTION_MANIFEST_SQL,
