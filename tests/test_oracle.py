@@ -1,4 +1,5 @@
-"""Each job against the DuckDB statement kept beside it, over the sf0.01 tables."""
+"""Each job against the DuckDB statement kept beside it, over the sf0.01 tables and the
+small tables with nulls, repeated rows and repeated keys."""
 
 import math
 import os
@@ -13,17 +14,22 @@ TABLES = ["stations", "glossary", "providers", "payloads", "weather_reports", "n
           "notice_store", "summary_results", "requests"]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con
 
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
     if isinstance(v, (list, tuple)):
@@ -36,8 +42,8 @@ def _key(row):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_job_matches_statement(spark, duck, sf001, name):
-    ours = getattr(jobs, name)(spark, sf001)
+def test_job_matches_statement(spark, duck, folder, name):
+    ours = getattr(jobs, name)(spark, folder)
     want = duck.execute(ORACLE_SQL[name]).fetchall()
     cols = ours.columns
     got = [tuple(_norm(v) for v in r) for r in ours.collect()]
@@ -47,4 +53,11 @@ def test_job_matches_statement(spark, duck, sf001, name):
     want.sort(key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (name, cols, g, w)
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), (name, cols, g, w)
+
+
+def _same(a, b):
+    """Equal values; floats may differ in the last bits from summation order."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
