@@ -38,3 +38,9 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def sf0001(data_dir):
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables_dir(request, data_dir):
+    """The sf0.01 tables and the small tables with nulls, repeats and repeated keys."""
+    return os.path.join(data_dir, request.param)

@@ -1,4 +1,4 @@
-"""Notice briefings on the sf0.01 tables against a plain-Python rendering.
+"""Notice briefings on the sf0.01 and odd tables against a plain-Python rendering.
 
 The Persian dates come from DuckDB's ICU calendar, not from the job's own
 arithmetic, and the label is assembled independently of the job's code.
@@ -76,13 +76,13 @@ def _order_key(r):
                                   "upper_limit", "created_time", "summary"]])
 
 
-def test_notice_briefings_match_plain_rendering(spark, sf001):
+def test_notice_briefings_match_plain_rendering(spark, tables_dir):
     con = duckdb.connect()
     con.execute("SET Calendar = 'persian'")
     con.execute("SET TimeZone = 'UTC'")
-    names = {r["icao"]: r["name"] for r in tables.read_airports(spark, sf001).collect()}
+    names = {r["icao"]: r["name"] for r in tables.read_airports(spark, tables_dir).collect()}
     by_station = {}
-    for r in tables.read_table(spark, sf001, "notice_store").collect():
+    for r in tables.read_table(spark, tables_dir, "notice_store").collect():
         by_station.setdefault(r["icao"].strip().upper(), []).append(r)
     want = {}
     for icao in set(names) | set(by_station):
@@ -92,7 +92,7 @@ def test_notice_briefings_match_plain_rendering(spark, sf001):
             continue
         name = names.get(icao, f"Unknown Airport ({icao})")
         want[icao] = f"**NOTAM(s) for {name} ({icao})**\n\n" + "\n".join(_entry(r, con) for r in rows)
-    got = {r["icao"]: r["briefing"] for r in jobs.notice_briefings(spark, sf001).collect()}
+    got = {r["icao"]: r["briefing"] for r in jobs.notice_briefings(spark, tables_dir).collect()}
     assert set(got) == set(want)
     for icao in want:
         assert got[icao] == want[icao], icao

@@ -33,8 +33,8 @@ def _python_decode(raw):
     return out
 
 
-def test_notice_decoding_matches_python(spark, sf001):
-    p = tables.read_table(spark, sf001, "payloads")
+def test_notice_decoding_matches_python(spark, tables_dir):
+    p = tables.read_table(spark, tables_dir, "payloads")
     records = payloads.extract_table_records(p).unionByName(payloads.extract_section_records(p))
     raw = {(r["payload_id"], r["pos"]): r["raw"] for r in records.collect()}
     decoded = notices.decode_notices(records).collect()
@@ -45,8 +45,8 @@ def test_notice_decoding_matches_python(spark, sf001):
             assert row[name] == value, (name, row[name], value)
 
 
-def test_persian_dates_match_icu_calendar(spark, sf001):
-    store = tables.read_table(spark, sf001, "notice_store")
+def test_persian_dates_match_icu_calendar(spark, tables_dir):
+    store = tables.read_table(spark, tables_dir, "notice_store")
     ends = notices.localize_validity(store).where(F.col("from_status") == "ok").select(
         "from_local_ts", "from_year", "from_month", "from_day"
     ).distinct().collect()

@@ -1,4 +1,4 @@
-"""Jobs without a result statement, checked on the sf0.01 tables."""
+"""Jobs without a result statement, checked on the sf0.01 tables and the odd tables."""
 
 import re
 
@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 from aerobrief.plans import jobs
 
 
-def test_replacements_match_python(spark, sf001):
-    records = jobs._notice_records(spark, sf001).collect()
+def test_replacements_match_python(spark, tables_dir):
+    records = jobs._notice_records(spark, tables_dir).collect()
     want = set()
     for r in records:
         text = re.sub(r"[\s\x1c-\x1f]+", " ", r["raw"])
         m = re.search(r"([A-Z][0-9]{4}/[0-9]{2})\s?NOTAM([RC])\s([A-Z][0-9]{4}/[0-9]{2})", text)
         if m:
             want.add((r["icao"].strip().upper(), m.group(1), m.group(2), m.group(3)))
-    got = {tuple(r) for r in jobs.notice_replacements(spark, sf001).collect()}
+    got = {tuple(r) for r in jobs.notice_replacements(spark, tables_dir).collect()}
     assert got == want and want
 
 
-def test_briefing_sizes_match_briefings(spark, sf001):
-    whole = {r["icao"]: r["briefing"] for r in jobs.notice_briefings(spark, sf001).collect()}
-    sizes = {r["icao"]: r for r in jobs.briefing_sizes(spark, sf001).collect()}
+def test_briefing_sizes_match_briefings(spark, tables_dir):
+    whole = {r["icao"]: r["briefing"] for r in jobs.notice_briefings(spark, tables_dir).collect()}
+    sizes = {r["icao"]: r for r in jobs.briefing_sizes(spark, tables_dir).collect()}
     assert set(whole) == set(sizes)
     for icao, text in whole.items():
         assert sizes[icao]["chars"] == len(text)
@@ -29,16 +29,16 @@ def test_briefing_sizes_match_briefings(spark, sf001):
         assert sizes[icao]["entries"] == text.count("-" * 27 + "\n\n")
 
 
-def test_answers_carry_whole_briefings(spark, sf001):
-    notice = {r["icao"]: r["briefing"] for r in jobs.notice_briefings(spark, sf001).collect()}
-    weather = {r["icao"]: r["briefing"] for r in jobs.weather_briefings(spark, sf001).collect()}
+def test_answers_carry_whole_briefings(spark, tables_dir):
+    notice = {r["icao"]: r["briefing"] for r in jobs.notice_briefings(spark, tables_dir).collect()}
+    weather = {r["icao"]: r["briefing"] for r in jobs.weather_briefings(spark, tables_dir).collect()}
     answers = {}
     statuses = {}
-    for r in jobs.answer_requests(spark, sf001).collect():
+    for r in jobs.answer_requests(spark, tables_dir).collect():
         statuses[r["request_id"]] = (r["status"], r["category"], r["icao"])
         if r["part_no"] is not None:
             answers.setdefault(r["request_id"], []).append((r["part_no"], r["part"]))
-    validated = {r["request_id"]: r for r in jobs.validate_requests(spark, sf001).collect()}
+    validated = {r["request_id"]: r for r in jobs.validate_requests(spark, tables_dir).collect()}
     assert set(statuses) == set(validated)
     for rid, (status, category, icao) in statuses.items():
         if status != "ok":
@@ -52,29 +52,29 @@ def test_answers_carry_whole_briefings(spark, sf001):
             assert text == weather.get(icao, fallback)
 
 
-def test_approximate_distinct_users_within_five_percent(spark, sf001):
+def test_approximate_distinct_users_within_five_percent(spark, tables_dir):
     from aerobrief.operators import requests
     from aerobrief.sources import tables
 
-    reqs = tables.read_table(spark, sf001, "requests")
+    reqs = tables.read_table(spark, tables_dir, "requests")
     exact = {r["icao"]: r["n"] for r in requests.valid_requests(reqs).groupBy("icao").agg(
         F.count_distinct("user_id").alias("n")).collect()}
-    approx = {r["icao"]: r["users"] for r in jobs.approx_distinct_users_per_station(spark, sf001).collect()}
+    approx = {r["icao"]: r["users"] for r in jobs.approx_distinct_users_per_station(spark, tables_dir).collect()}
     assert set(exact) == set(approx)
     for icao, n in exact.items():
         assert abs(approx[icao] - n) <= 0.05 * n, (icao, n, approx[icao])
 
 
-def test_approximate_quantiles_within_one_percent_of_rank(spark, sf001):
+def test_approximate_quantiles_within_one_percent_of_rank(spark, tables_dir):
     from aerobrief.operators import weather
     from aerobrief.sources import tables
 
-    obs = weather.station_observations(tables.read_table(spark, sf001, "weather_reports")).where(
+    obs = weather.station_observations(tables.read_table(spark, tables_dir, "weather_reports")).where(
         F.col("temp").isNotNull())
     temps = {}
     for r in obs.select("icao", "temp").collect():
         temps.setdefault(r["icao"], []).append(r["temp"])
-    out = {r["icao"]: r for r in jobs.approx_temperature_quantiles(spark, sf001).collect()}
+    out = {r["icao"]: r for r in jobs.approx_temperature_quantiles(spark, tables_dir).collect()}
     assert set(out) == set(temps)
     for icao, values in temps.items():
         values.sort()
