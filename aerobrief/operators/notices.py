@@ -33,20 +33,24 @@ FEED_ORIGIN = {"sections": ORIGIN_SECTIONS, "table": ORIGIN_TABLE}
 PROVIDER_ORIGIN = {"notice_sections": ORIGIN_SECTIONS, "notice_table": ORIGIN_TABLE}
 
 
-def decode_notices(records: DataFrame) -> DataFrame:
+def decode_notices(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode raw notice records into the eleven notice fields.
 
     One row per record, even when nothing matches. ``icao`` is the
     requested station, stripped and upper-cased (item A is never read), and
-    ``summary`` starts null. Built-in expressions only, so this runs inside
-    whole-stage codegen with no shuffle.
+    ``summary`` starts null. Record columns named in ``carry`` (such as
+    ``provider`` or ``fetched_at``) are kept after ``pos``, so callers never
+    join back to the records and pages are parsed once. Built-in
+    expressions only, so this runs inside whole-stage codegen with no
+    shuffle.
     """
     collapsed = records.select(
-        "payload_id", "pos", "icao", collapse_ws(F.col("raw")).alias("_text"),
+        "payload_id", "pos", *carry, "icao", collapse_ws(F.col("raw")).alias("_text"),
     )
     return collapsed.select(
         "payload_id",
         "pos",
+        *carry,
         normalise_code(F.col("icao")).alias("icao"),
         *decode_notice_columns(F.col("_text")),
         F.lit(None).cast("string").alias("summary"),

@@ -240,9 +240,7 @@ def provider_fetch_health(spark: SparkSession, root: str) -> DataFrame:
 def payload_decode_yield(spark: SparkSession, root: str) -> DataFrame:
     p = _read(spark, root, "payloads")
     records = _notice_records(spark, root)
-    decoded = notices.decode_notices(records).join(
-        records.select("payload_id", "pos", "provider"), ["payload_id", "pos"]
-    )
+    decoded = notices.decode_notices(records, carry=("provider",))
     return reports.payload_decode_yield(payloads.usable_payloads(p), decoded, list(payloads.NOTICE_PROVIDERS))
 
 
@@ -255,9 +253,7 @@ def ingest_feed(spark: SparkSession, root: str, provider: str) -> DataFrame:
         records = payloads.extract_table_records(usable)
     else:
         records = payloads.extract_section_records(usable)
-    decoded = notices.decode_notices(records).join(
-        records.select("payload_id", "pos", "fetched_at"), ["payload_id", "pos"]
-    )
+    decoded = notices.decode_notices(records, carry=("fetched_at",))
     staged = fresh_dir(spark, f"{provider}-decoded")
     decoded.write.parquet(staged)
     snapshot = spark.read.parquet(staged)
