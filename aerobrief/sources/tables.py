@@ -74,17 +74,38 @@ def read_airports(spark: SparkSession, root: str) -> DataFrame:
     return airports(with_file_order(read_table(spark, root, "stations", missing_ok=True)))
 
 
+def row_positions(df: DataFrame) -> DataFrame:
+    """Replace ``ordinal`` (from ``with_file_order``) by the 0-based row position.
+
+    The order key holds the partition index in its upper bits and the row's
+    place inside the partition in the lower 33; the position is that place
+    plus the row counts of all earlier partitions, taken from a table with
+    one row per partition.
+    """
+    part = F.shiftright(F.col("ordinal"), 33)
+    counts = df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    local = F.col("ordinal") - F.shiftleft(F.col("_part"), 33)
+    return (
+        df.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn("ordinal", (F.col("_offset") + local).cast("long"))
+        .drop("_part", "_offset")
+    )
+
+
 def glossary_terms(glossary: DataFrame) -> DataFrame:
     """One row per exact term: first position and last expansion, untrimmed.
 
     ``glossary`` must already carry ``ordinal``; the result's ``ordinal`` is
-    the 0-based row position of the term's first row. The glossary is a
-    fixed list of a few dozen rows, so numbering its rows in one task is
-    cheap and bounded.
+    the 0-based row position of the term's first row.
     """
-    numbered = glossary.withColumn(
-        "ordinal", (F.row_number().over(Window.orderBy("ordinal")) - 1).cast("long")
-    )
+    numbered = row_positions(glossary)
     return numbered.where(F.col("term").isNotNull()).groupBy("term").agg(
         F.max_by("expansion", "ordinal").alias("expansion"),
         F.min("ordinal").alias("ordinal"),

@@ -60,3 +60,10 @@ def test_enrichment_keeps_failures_pending(spark):
                    "A0004/24": None, "A0005/24": "done"}
     again = enrich.apply_summaries(out, spark.createDataFrame([("RWY CLSD", "other")], "text string, summary string"))
     assert {r["notam_no"]: r["summary"] for r in again.collect()} == got
+
+
+def test_row_positions_across_partitions(spark):
+    rows = [(f"T{i:03d}", str(i)) for i in range(100)]
+    df = tables.with_file_order(spark.sparkContext.parallelize(rows, 7).toDF("term string, expansion string"))
+    out = {r["term"]: r["ordinal"] for r in tables.row_positions(df).collect()}
+    assert out == {f"T{i:03d}": i for i in range(100)}
