@@ -20,8 +20,13 @@ BUTTON_CODE = r"\A[A-Z0-9]+\z"
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; repeated deliveries are identical rows."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id.
+
+    Repeated deliveries of a request are identical rows, so whole-row
+    ``distinct`` is exact; it plans as a hash aggregate that combines
+    map-side, where de-duplicating on the id alone would sort every row.
+    """
+    return requests.distinct()
 
 
 def request_code(channel: Column, code: Column) -> Column:

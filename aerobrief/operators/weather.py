@@ -29,10 +29,11 @@ def decode_observations(reports: DataFrame, keep: tuple[str, ...] = ("report_id"
 def distinct_observations(reports: DataFrame) -> DataFrame:
     """Decoded observations, one per report_id, with ``fetched_at``.
 
-    Repeated deliveries of a report are identical rows, so keeping any one
-    is exact; the de-duplication combines map-side before its shuffle.
+    Repeated deliveries of a report are identical rows, so whole-row
+    ``distinct`` is exact; it is a hash aggregate that combines map-side
+    before its shuffle.
     """
-    once = reports.dropDuplicates(["report_id"])
+    once = reports.distinct()
     return decode_observations(once, keep=("report_id", "fetched_at"))
 
 
