@@ -68,14 +68,14 @@ def glossary_context(terms: DataFrame) -> DataFrame:
 def build_prompts(store: DataFrame, terms: DataFrame) -> DataFrame:
     """One prompt per distinct pending notice text (``text``, ``prompt``).
 
-    A notice with no text is never sent. The glossary context is a single
-    row, joined to every text by broadcast.
+    A notice with no text is never sent. The glossary context is one value,
+    computed once as a scalar subquery and used in every prompt.
     """
     texts = store.where(is_pending(F.col("summary")) & F.col("text").isNotNull()).select("text").distinct()
-    context = glossary_context(terms)
-    return texts.crossJoin(F.broadcast(context)).select(
+    context = glossary_context(terms).scalar()
+    return texts.select(
         "text",
-        F.concat(F.lit(PROMPT_INSTRUCTIONS), F.col("glossary"), F.lit("\n\nNotice:\n"), F.col("text")).alias("prompt"),
+        F.concat(F.lit(PROMPT_INSTRUCTIONS), context, F.lit("\n\nNotice:\n"), F.col("text")).alias("prompt"),
     )
 
 
