@@ -101,12 +101,14 @@ def _spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def _html_extractor(finder):
+def _html_extractor(finders):
+    """A flat-map from payload batches to record batches; ``finders`` maps a
+    provider to its record finder."""
     def run(batches):
         for pdf in batches:
             index, positions, texts = [], [], []
-            for i, body in enumerate(pdf["body"]):
-                for pos, raw in enumerate(finder(body)):
+            for i, (provider, body) in enumerate(zip(pdf["provider"], pdf["body"])):
+                for pos, raw in enumerate(finders[provider](body)):
                     index.append(i)
                     positions.append(pos)
                     texts.append(raw)
@@ -131,14 +133,36 @@ def may_hold(body: Column, tag: str, marker: str) -> Column:
     )
 
 
-def _extract_html(payloads: DataFrame, provider: str, finder, tag: str, marker: str) -> DataFrame:
+# Each notice layout: its record finder, the tag its records sit in, and
+# the marker of the element that holds them.
+LAYOUTS = {
+    NOTICE_TABLE: (html_records.table_records, "table", "form1"),
+    NOTICE_SECTIONS: (html_records.section_records, "section", "notam-"),
+}
+
+
+def _extract_html(payloads: DataFrame, providers: tuple[str, ...]) -> DataFrame:
+    candidate = F.lit(False)
+    for provider in providers:
+        _, tag, marker = LAYOUTS[provider]
+        candidate = candidate | ((F.col("provider") == provider) & may_hold(F.col("body"), tag, marker))
     source = (
         usable_payloads(payloads)
-        .where(F.col("provider") == provider)
-        .where(may_hold(F.col("body"), tag, marker))
+        .where(F.col("provider").isin(*providers))
+        .where(candidate)
         .select("payload_id", "provider", "icao", "fetched_at", "body")
     )
-    return _spread(source).mapInPandas(_html_extractor(finder), schema=schemas.RECORDS)
+    finders = {provider: LAYOUTS[provider][0] for provider in providers}
+    return _spread(source).mapInPandas(_html_extractor(finders), schema=schemas.RECORDS)
+
+
+def extract_notice_records(payloads: DataFrame) -> DataFrame:
+    """Raw notice texts from both page layouts in one pass over the payloads.
+
+    Equal to the union of ``extract_table_records`` and
+    ``extract_section_records``, with one scan and one Python stage.
+    """
+    return _extract_html(payloads, NOTICE_PROVIDERS)
 
 
 def extract_table_records(payloads: DataFrame) -> DataFrame:
@@ -150,7 +174,7 @@ def extract_table_records(payloads: DataFrame) -> DataFrame:
     second cell; empty texts are dropped. ``pos`` is the rank among kept
     rows of the page.
     """
-    return _extract_html(payloads, NOTICE_TABLE, html_records.table_records, "table", "form1")
+    return _extract_html(payloads, (NOTICE_TABLE,))
 
 
 def extract_section_records(payloads: DataFrame) -> DataFrame:
@@ -159,7 +183,7 @@ def extract_section_records(payloads: DataFrame) -> DataFrame:
     Every ``section`` whose id starts with ``notam-`` gives one record, in
     document order, including empty sections.
     """
-    return _extract_html(payloads, NOTICE_SECTIONS, html_records.section_records, "section", "notam-")
+    return _extract_html(payloads, (NOTICE_SECTIONS,))
 
 
 def extract_last_line(payloads: DataFrame) -> DataFrame:

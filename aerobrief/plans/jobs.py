@@ -41,8 +41,7 @@ def _merged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _notice_records(spark: SparkSession, root: str) -> DataFrame:
-    p = _read(spark, root, "payloads")
-    return payloads.extract_table_records(p).unionByName(payloads.extract_section_records(p))
+    return payloads.extract_notice_records(_read(spark, root, "payloads"))
 
 
 # Sources ---------------------------------------------------------------

@@ -84,3 +84,13 @@ def test_approximate_quantiles_within_one_percent_of_rank(spark, tables_dir):
             v = out[icao][col]
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - q * n) for k in range(ranks[0] - 1, ranks[-1] + 1)) <= max(0.01 * n, 1), (icao, q)
+
+
+def test_one_pass_extraction_equals_both_layouts(spark, tables_dir):
+    from aerobrief.operators import payloads
+    from aerobrief.sources import tables
+
+    p = tables.read_table(spark, tables_dir, "payloads")
+    both = payloads.extract_table_records(p).unionByName(payloads.extract_section_records(p))
+    once = payloads.extract_notice_records(p)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, both.collect()))
