@@ -17,6 +17,7 @@ from aerobrief import schemas
 from aerobrief.functions import html_records
 from aerobrief.functions.text import sql_code, sql_strip, strip_ws
 from aerobrief.operators.lookups import lookup
+from aerobrief.sources.tables import spread
 
 NOTICE_TABLE = "notice_table"
 NOTICE_SECTIONS = "notice_sections"
@@ -89,18 +90,6 @@ def reject_counts(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy Python work at least one partition per core.
-
-    A large scan already has many splits and is left alone; a small table in
-    one file gets a round-robin repartition so the parse is not serial.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _html_extractor(finders):
     """A flat-map from payload batches to record batches; ``finders`` maps a
     provider to its record finder."""
@@ -153,7 +142,7 @@ def _extract_html(payloads: DataFrame, providers: tuple[str, ...]) -> DataFrame:
         .select("payload_id", "provider", "icao", "fetched_at", "body")
     )
     finders = {provider: LAYOUTS[provider][0] for provider in providers}
-    return _spread(source).mapInPandas(_html_extractor(finders), schema=schemas.RECORDS)
+    return spread(source).mapInPandas(_html_extractor(finders), schema=schemas.RECORDS)
 
 
 def extract_notice_records(payloads: DataFrame) -> DataFrame:

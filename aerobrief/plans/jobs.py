@@ -109,7 +109,7 @@ def decode_notices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_observations(spark: SparkSession, root: str) -> DataFrame:
-    return weather.decode_observations(_read(spark, root, "weather_reports"))
+    return weather.decode_observations(tables.spread(_read(spark, root, "weather_reports")))
 
 
 def localize_validity(spark: SparkSession, root: str) -> DataFrame:
@@ -296,7 +296,7 @@ def approx_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def export_observations(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "observations-csv")
-    decoded = weather.decode_observations(_read(spark, root, "weather_reports"), keep=())
+    decoded = weather.decode_observations(tables.spread(_read(spark, root, "weather_reports")), keep=())
     csv_sink.export_observations(decoded, path)
     return csv_sink.read_observation_csv(spark, path)
 

@@ -43,6 +43,19 @@ def read_table(spark: SparkSession, root: str, name: str, *, missing_ok: bool =
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work at least one partition per core.
+
+    A large scan already has many splits and is left alone; a small table
+    stored as one row group gets a round-robin repartition so decoding is
+    not serial.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_file_order(df: DataFrame) -> DataFrame:
     """Add ``ordinal``, a key that increases with row position in file order.
 
