@@ -19,7 +19,7 @@ from aerobrief.operators.notices import MERGED_STORE_SQL
 from aerobrief.sources.tables import AIRPORTS_SQL
 from aerobrief.functions.validity import with_validity_end
 from aerobrief.operators.lookups import lookup
-from aerobrief.session import ensure_checkpoint_dir
+from aerobrief.session import saved
 
 PART_SIZE = 4000
 RULE = "-" * 27
@@ -106,19 +106,18 @@ def running_before(df: DataFrame, group: str, order: list[Column], value: str) -
     """Adds ``_before``: the sum of ``value`` over earlier rows of the same group.
 
     Returns the rows and a per-group table ``(group, _rows, _sum)``.
-    ``value`` must be positive.
-    Computed without putting a group in one task: rows are range-partitioned
-    by (group, order), so each partition holds a contiguous slice of the
-    order; a window per (partition, group) gives running totals inside each
-    slice, and a small table with one row per (partition, group) carries
+    ``value`` must be positive. Computed without putting a group in one
+    task: rows are range-partitioned by (group, order), so each partition
+    holds a contiguous slice of the order; a window per (partition, group)
+    gives running totals inside each slice, and is saved once to the shared
+    folder. A small table with one row per (partition, group) then carries
     the totals of earlier slices. Order columns must make the order total.
     """
     ordered = df.repartitionByRange(F.col(group), *order).withColumn("_part", F.spark_partition_id())
     slice_w = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ordered.withColumn("_local", F.coalesce(F.sum(value).over(slice_w), F.lit(0)))
-    # Read from the window output, which is already clustered by (_part,
-    # group): no second shuffle. Values are positive, so the largest
-    # inclusive running total is the slice total.
+    local = saved(ordered.withColumn("_local", F.coalesce(F.sum(value).over(slice_w), F.lit(0))), "running-slices")
+    # Values are positive, so the largest inclusive running total is the
+    # slice total.
     slices = local.groupBy("_part", group).agg(
         F.max(F.col("_local") + F.col(value)).alias("_slice_sum"), F.count(F.lit(1)).alias("_slice_rows")
     )
@@ -127,7 +126,7 @@ def running_before(df: DataFrame, group: str, order: list[Column], value: str) -
         "_part", group, F.coalesce(F.sum("_slice_sum").over(carry_w), F.lit(0)).alias("_carry")
     )
     rows = (
-        local.join(carries, ["_part", group])
+        local.join(lookup(carries), ["_part", group])
         .withColumn("_before", F.col("_carry") + F.col("_local"))
         .drop("_part", "_local", "_carry")
     )
@@ -152,13 +151,7 @@ def notice_pieces(store: DataFrame, airports: DataFrame, offset_hours: float = 3
     the first.
     """
     entries = notice_entries(store, offset_hours).withColumn("_len", F.length("entry") + 1)
-    positioned, _ = running_before(entries, "icao", entry_order(), "_len")
-    # Every later step reads the positioned entries; save them once to the
-    # shared checkpoint folder instead of rendering and shuffling them again
-    # for each branch.
-    ensure_checkpoint_dir(store.sparkSession)
-    positioned = positioned.select("icao", "entry", "_len", "_before").checkpoint(eager=True)
-    totals = positioned.groupBy("icao").agg(F.count(F.lit(1)).alias("_rows"))
+    positioned, totals = running_before(entries, "icao", entry_order(), "_len")
     named = attach_airport_names(airports.select("icao").unionByName(totals.select("icao")).distinct(), airports)
     heads = named.join(totals, "icao", "left").select(
         "icao",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Bodies of collected pages reach 1 MB, so
 # Arrow batches for the HTML extractors are bounded by bytes as well as rows.
@@ -62,3 +62,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point reliable ``DataFrame.checkpoint`` at the shared folder if unset."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared folder and
+    read it back: the lineage is cut, every later use reads the files, and a
+    lost executor costs a re-read rather than a recomputation."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
