@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aerobrief import schemas
 from aerobrief.functions.text import normalise_code
 from aerobrief.operators import briefings, enrich, notices, payloads, reports, requests, weather
-from aerobrief.session import fresh_dir
+from aerobrief.session import fresh_dir, saved
 from aerobrief.sinks import csv as csv_sink
 from aerobrief.sinks import store as store_sink
 from aerobrief.sources import tables
@@ -404,17 +404,16 @@ def answer_requests(spark: SparkSession, root: str) -> DataFrame:
 def serve_briefing_requests(spark: SparkSession, root: str) -> DataFrame:
     """Validate, answer and log a table of requests.
 
-    The airport list is read once, saved, and shared by every step.
+    The airport list is read once and the requests are de-duplicated and
+    validated once; answers and log rows both read those saved tables.
     """
-    airports_path = fresh_dir(spark, "airports")
-    tables.read_airports(spark, root).write.parquet(airports_path)
-    airports = spark.read.parquet(airports_path)
-    reqs = _read(spark, root, "requests")
-    validated = requests.validate_requests(reqs)
+    airports = saved(tables.read_airports(spark, root), "airports")
+    checked = saved(requests.with_validation(requests.dedupe_requests(_read(spark, root, "requests"))), "requests")
+    validated = checked.select("request_id", "channel", "category", "icao", "status")
     parts = briefings.chunk_briefings(_store(spark, root), airports, LOCAL_OFFSET_HOURS)
     answers = briefings.answer_requests(validated, parts, _weather_briefings(spark, root, airports))
     csv_sink.append_request_log(
-        requests.request_log_rows(requests.valid_requests(reqs)), fresh_dir(spark, "request-log")
+        requests.request_log_rows(checked.where(F.col("status") == "ok")), fresh_dir(spark, "request-log")
     )
     return answers
 

@@ -94,3 +94,10 @@ def test_one_pass_extraction_equals_both_layouts(spark, tables_dir):
     both = payloads.extract_table_records(p).unionByName(payloads.extract_section_records(p))
     once = payloads.extract_notice_records(p)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, both.collect()))
+
+
+def test_serving_equals_answering(spark, tables_dir):
+    def rows(df):
+        return sorted(tuple((v is not None, str(v)) for v in r) for r in df.collect())
+
+    assert rows(jobs.serve_briefing_requests(spark, tables_dir)) == rows(jobs.answer_requests(spark, tables_dir))
