@@ -230,6 +230,29 @@ def briefing_sizes(store: DataFrame, airports: DataFrame) -> DataFrame:
     return sized.withColumn("parts", F.ceil(F.col("chars") / PART_SIZE).cast("int"))
 
 
+def station_briefing_diff(before: DataFrame, after: DataFrame, airports: DataFrame,
+                          offset_hours: float = 3.5) -> DataFrame:
+    """Per station: does its notice briefing built from the ``after`` store
+    differ from the one built from the ``before`` store?
+
+    Parts are cut at fixed multiples of 4,000 code points, so two briefings
+    are equal exactly when they have the same parts. The parts of both are
+    joined on (icao, part_no), which spreads a very long briefing over many
+    tasks; no whole briefing text is assembled. ``first_changed_part`` is
+    the lowest differing part number, null when nothing changed.
+    """
+    old = chunk_briefings(before, airports, offset_hours).select("icao", "part_no", F.col("part").alias("_old"))
+    new = chunk_briefings(after, airports, offset_hours).select("icao", "part_no", F.col("part").alias("_new"))
+    differs = ~F.col("_old").eqNullSafe(F.col("_new"))
+    diff = old.join(new, ["icao", "part_no"], "full").groupBy("icao").agg(
+        F.count("_old").alias("parts_before"),
+        F.count("_new").alias("parts_after"),
+        F.count_if(differs).alias("parts_changed"),
+        F.min(F.when(differs, F.col("part_no"))).alias("first_changed_part"),
+    )
+    return diff.withColumn("changed", F.col("parts_changed") > 0)
+
+
 def chunk_text(text: Column, size: int = PART_SIZE) -> Column:
     """An array of ``struct<part_no, part>`` cutting a short text into parts."""
     n = F.greatest(F.ceil(F.length(text) / size), F.lit(1)).cast("int")

@@ -16,7 +16,7 @@ from aerobrief.functions.text import (
 from aerobrief.functions.validity import sql_validity_end
 from aerobrief.operators.lookups import lookup
 from aerobrief.sources.tables import AIRPORTS_SQL
-from aerobrief.operators.notices import merge_notices, validity_bounds
+from aerobrief.operators.notices import merge_notices, notice_status_at, validity_bounds
 from aerobrief.operators.requests import VALIDATED_REQUESTS_SQL
 from aerobrief.operators.weather import OBSERVATION_SQL_COLUMNS
 from aerobrief.operators.payloads import reject_reason
@@ -141,6 +141,25 @@ def notice_changes(store: DataFrame, merged: DataFrame) -> DataFrame:
     )
 
 
+def notice_expiry_report(store: DataFrame, instant: str, horizon_hours: int = 24) -> DataFrame:
+    """Per normalised station at ``instant``: its notices by status, how many
+    active ones end within ``horizon_hours``, and the earliest active end.
+
+    Statuses are those of ``notice_status_at``; a permanent notice never
+    ends, so it is active but never ending soon. One grouped aggregate,
+    combined map-side before its shuffle.
+    """
+    t = F.lit(instant).cast("timestamp_ntz")
+    active = F.col("status") == "active"
+    ends_soon = active & (F.col("to_ts") <= F.timestamp_add("HOUR", F.lit(horizon_hours), t))
+    return notice_status_at(store, instant).groupBy("icao").agg(
+        F.count(F.lit(1)).alias("notices"),
+        *[F.count_if(F.col("status") == s).alias(s) for s in ("active", "future", "expired", "unknown")],
+        F.count_if(ends_soon).alias("ending_soon"),
+        F.min(F.when(active, F.col("to_ts"))).alias("next_end"),
+    )
+
+
 def airport_list_conflicts(stations: DataFrame, airports: DataFrame) -> DataFrame:
     """Codes listed more than once after normalisation, their names and the kept one."""
     names = blank_as_null(strip_ws(F.col("airport_name")))
@@ -255,6 +274,18 @@ FROM (SELECT {sql_code('icao')} AS icao, notam_no, {_FROM_KIND} AS fk, {_FROM_TS
              {_TO_KIND} AS tk, {_TO_TS} AS to_ts FROM notice_store)
 """
 
+NOTICE_EXPIRY_REPORT_SQL = f"""
+SELECT icao, count(*) AS notices,
+       count(*) FILTER (WHERE status = 'active') AS active,
+       count(*) FILTER (WHERE status = 'future') AS future,
+       count(*) FILTER (WHERE status = 'expired') AS expired,
+       count(*) FILTER (WHERE status = 'unknown') AS unknown,
+       count(*) FILTER (WHERE status = 'active' AND to_ts <= TIMESTAMP '2024-07-02 00:00:00') AS ending_soon,
+       min(to_ts) FILTER (WHERE status = 'active') AS next_end
+FROM ({NOTICE_STATUS_SQL})
+GROUP BY icao
+"""
+
 VALIDITY_DURATIONS_SQL = f"""
 SELECT icao, count(*) AS notices, min(h) AS min_hours, avg(h) AS avg_hours, max(h) AS max_hours
 FROM (SELECT {sql_code('icao')} AS icao, (epoch_us({_TO_TS}) - epoch_us({_FROM_TS})) / 3600000000.0 AS h

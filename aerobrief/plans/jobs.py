@@ -193,6 +193,11 @@ def notice_status_at(spark: SparkSession, root: str) -> DataFrame:
     return notices.notice_status_at(_store(spark, root), STATUS_INSTANT)
 
 
+def notice_expiry_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per station: notices by status at the report instant and those ending within a day."""
+    return reports.notice_expiry_report(_store(spark, root), STATUS_INSTANT)
+
+
 def station_notice_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_notice_counts(_store(spark, root))
 
@@ -380,6 +385,12 @@ def build_station_briefings(spark: SparkSession, root: str) -> DataFrame:
     return chunk_briefings(spark, root)
 
 
+def station_briefing_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Which stations' briefings change when both feeds are merged into the stored notices?"""
+    airports = saved(tables.read_airports(spark, root), "airports")
+    return briefings.station_briefing_diff(_store(spark, root), _merged(spark, root), airports, LOCAL_OFFSET_HOURS)
+
+
 def briefing_sizes(spark: SparkSession, root: str) -> DataFrame:
     return briefings.briefing_sizes(_store(spark, root), tables.read_airports(spark, root))
 

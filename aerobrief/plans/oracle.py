@@ -48,6 +48,7 @@ ORACLE_SQL: dict[str, str] = {
     "feed_overlap": reports.FEED_OVERLAP_SQL,
     "qcode_subject_counts": reports.QCODE_SUBJECT_COUNTS_SQL,
     "notice_status_at": reports.NOTICE_STATUS_SQL,
+    "notice_expiry_report": reports.NOTICE_EXPIRY_REPORT_SQL,
     "notice_validity_durations": reports.VALIDITY_DURATIONS_SQL,
     "quarantine_bad_notices": reports.QUARANTINE_SQL,
     "pending_summaries": enrich.PENDING_SUMMARIES_SQL,

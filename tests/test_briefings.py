@@ -62,3 +62,36 @@ def test_chunk_text_sizes(spark):
     df = spark.createDataFrame([("a" * 4000,), ("a" * 4001,), ("😀" * 8000,)], "t string")
     out = df.select(F.size(briefings.chunk_text(F.col("t"))).alias("n")).collect()
     assert [r["n"] for r in out] == [1, 2, 2]
+
+
+def _parts(text, size=4000):
+    return [text[i:i + size] for i in range(0, max(len(text), 1), size)]
+
+
+def test_briefing_diff_matches_whole_text_comparison(spark):
+    long_text = "TWY B CLSD 😀 " * 400
+    base = [("OIII", f"A{i:04d}/24", "Q", "2412120830", "PERM", None, long_text, None, None, None, None)
+            for i in range(6)]
+    base.append(("OIIE", "B0001/24", "Q", "2412120830", "2412130830", None, "short", None, None, None, None))
+    before = _store(spark, base)
+    changed = list(base)
+    # The fifth OIII notice gets new text; OIIE keeps its single notice; a new station appears.
+    changed[4] = changed[4][:6] + ("RWY 11L CLSD",) + changed[4][7:]
+    changed.append(("ZZZZ", "C0001/24", None, None, None, None, "new", None, None, None, None))
+    after = _store(spark, changed)
+    airports = _airports(spark)
+    got = {r["icao"]: r for r in briefings.station_briefing_diff(before, after, airports).collect()}
+    old = {r["icao"]: r["briefing"] for r in briefings.notice_briefings(before, airports).collect()}
+    new = {r["icao"]: r["briefing"] for r in briefings.notice_briefings(after, airports).collect()}
+    assert set(got) == set(old) | set(new)
+    for icao, r in got.items():
+        a = _parts(old[icao]) if icao in old else []
+        b = _parts(new[icao]) if icao in new else []
+        diffs = [i for i in range(max(len(a), len(b))) if a[i:i + 1] != b[i:i + 1]]
+        assert (r["parts_before"], r["parts_after"]) == (len(a), len(b))
+        assert r["parts_changed"] == len(diffs)
+        assert r["first_changed_part"] == (diffs[0] if diffs else None)
+        assert r["changed"] == (old.get(icao) != new.get(icao))
+    assert got["OIII"]["changed"] and got["OIII"]["first_changed_part"] > 0
+    assert not got["OIIE"]["changed"]
+    assert got["ZZZZ"]["parts_before"] == 0
