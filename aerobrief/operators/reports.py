@@ -7,6 +7,7 @@ joins against the fixed airport list, which is broadcast.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aerobrief.functions.notice_fields import REPLACEMENT_PATTERN, DECODED_FIELDS
@@ -50,6 +51,33 @@ def feed_overlap(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def notice_text_revisions(snapshots: DataFrame) -> DataFrame:
+    """Every distinct text each numbered notice had across the feeds' snapshots.
+
+    One row per normalised (icao, notam_no, text): when it was first and last
+    fetched, how many snapshot copies carried it, from which feeds, its
+    ``revision`` number (1 for the earliest first fetch; ties by text; unknown
+    fetch times last) and the notice's number of ``revisions``. The copies
+    combine map-side in one grouped aggregate; only the distinct versions are
+    shuffled again for numbering, and one notice's versions are few, so no
+    station, however hot, lands in one task.
+    """
+    numbered = snapshots.where(F.col("notam_no").isNotNull() & (F.col("notam_no") != ""))
+    versions = numbered.groupBy(normalise_code(F.col("icao")).alias("icao"), "notam_no", "text").agg(
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("copies"),
+        F.array_sort(F.collect_set("feed")).alias("feeds"),
+    )
+    notice = Window.partitionBy("icao", "notam_no")
+    order = notice.orderBy(F.col("first_seen").asc_nulls_last(), F.col("text").asc_nulls_last())
+    return versions.select(
+        "icao", "notam_no", F.row_number().over(order).alias("revision"),
+        F.count(F.lit(1)).over(notice).alias("revisions"),
+        "text", "first_seen", "last_seen", "copies", "feeds",
+    )
+
+
 def notice_validity_durations(store: DataFrame) -> DataFrame:
     """Per station: count and min/avg/max hours between readable validity ends."""
     bounds = validity_bounds(store).where((F.col("_from.kind") == "ok") & (F.col("_to.kind") == "ok"))
@@ -286,6 +314,16 @@ FROM ({NOTICE_STATUS_SQL})
 GROUP BY icao
 """
 
+NOTICE_TEXT_REVISIONS_SQL = f"""
+SELECT icao, notam_no,
+       row_number() OVER (PARTITION BY icao, notam_no ORDER BY first_seen ASC NULLS LAST, text ASC NULLS LAST) AS revision,
+       count(*) OVER (PARTITION BY icao, notam_no) AS revisions,
+       text, first_seen, last_seen, copies, feeds
+FROM (SELECT {sql_code('icao')} AS icao, notam_no, text, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
+             count(*) AS copies, list_sort(list_distinct(list(feed))) AS feeds
+      FROM notice_snapshots WHERE notam_no IS NOT NULL AND notam_no <> '' GROUP BY 1, 2, 3)
+"""
+
 VALIDITY_DURATIONS_SQL = f"""
 SELECT icao, count(*) AS notices, min(h) AS min_hours, avg(h) AS avg_hours, max(h) AS max_hours
 FROM (SELECT {sql_code('icao')} AS icao, (epoch_us({_TO_TS}) - epoch_us({_FROM_TS})) / 3600000000.0 AS h

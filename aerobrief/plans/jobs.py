@@ -198,6 +198,11 @@ def notice_expiry_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.notice_expiry_report(_store(spark, root), STATUS_INSTANT)
 
 
+def notice_text_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Each notice's distinct texts across the snapshots, numbered by first fetch."""
+    return reports.notice_text_revisions(_read(spark, root, "notice_snapshots"))
+
+
 def station_notice_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_notice_counts(_store(spark, root))
 

@@ -49,6 +49,7 @@ ORACLE_SQL: dict[str, str] = {
     "qcode_subject_counts": reports.QCODE_SUBJECT_COUNTS_SQL,
     "notice_status_at": reports.NOTICE_STATUS_SQL,
     "notice_expiry_report": reports.NOTICE_EXPIRY_REPORT_SQL,
+    "notice_text_revisions": reports.NOTICE_TEXT_REVISIONS_SQL,
     "notice_validity_durations": reports.VALIDITY_DURATIONS_SQL,
     "quarantine_bad_notices": reports.QUARANTINE_SQL,
     "pending_summaries": enrich.PENDING_SUMMARIES_SQL,
