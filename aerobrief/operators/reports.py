@@ -6,7 +6,7 @@ joins against the fixed airport list, which is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -19,7 +19,8 @@ from aerobrief.operators.lookups import lookup
 from aerobrief.sources.tables import AIRPORTS_SQL
 from aerobrief.operators.notices import merge_notices, notice_status_at, validity_bounds
 from aerobrief.operators.requests import VALIDATED_REQUESTS_SQL
-from aerobrief.operators.weather import OBSERVATION_SQL_COLUMNS
+from aerobrief.operators.weather import OBSERVATION_SQL_COLUMNS, station_observations
+from aerobrief.operators.briefings import running_sums
 from aerobrief.operators.payloads import reject_reason
 
 QUALIFIER = r"\AQ[A-Z]{4}\z"
@@ -188,6 +189,53 @@ def notice_expiry_report(store: DataFrame, instant: str, horizon_hours: int = 24
     )
 
 
+def active_notices_at_observations(store: DataFrame, reports: DataFrame) -> DataFrame:
+    """For every distinct decoded observation: how many of its station's stored
+    notices were active when it was fetched.
+
+    "Active" is as in ``notice_status_at`` (both ends inclusive, a permanent
+    or missing end open, unreadable notices never active; a notice that ends
+    before it starts is never active). An observation without a fetch time
+    gets a null count.
+
+    No observation is paired with notices: active(t) = starts at or before t
+    minus ends before t (every counted notice starts before it ends). One
+    sweep over each station's events in time order, with starts before and
+    ends after the observations of the same instant, counts both with
+    ``running_sums``, which range-partitions the events so a station holding
+    a large share of all reports is spread over many tasks.
+    """
+    obs = station_observations(reports).select(
+        "report_id", normalise_code(F.col("icao")).alias("icao"), "fetched_at"
+    )
+    readable = ("ok", "permanent")
+    b = validity_bounds(store).where(
+        F.col("_from.kind").isin(*readable) & F.col("_to.kind").isin(*readable)
+        & F.coalesce(F.col("_from.ts") <= F.col("_to.ts"), F.lit(True))
+    )
+    notices = b.select(normalise_code(F.col("icao")).alias("icao"), F.col("_from.ts").alias("from_ts"),
+                       F.col("_to.ts").alias("to_ts"))
+    earliest = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+    no_id = F.lit(None).cast(obs.schema["report_id"].dataType)
+
+    def events(df: DataFrame, report_id: Column, t: Column, kind: int) -> DataFrame:
+        return df.select(report_id.alias("report_id"), "icao", t.alias("_t"), F.lit(kind).alias("_k"),
+                         F.lit(int(kind == 0)).alias("_start"), F.lit(int(kind == 2)).alias("_end"))
+
+    swept, _ = running_sums(
+        events(notices, no_id, F.coalesce("from_ts", earliest), 0)
+        .unionByName(events(obs.where(F.col("fetched_at").isNotNull()), F.col("report_id"), F.col("fetched_at"), 1))
+        .unionByName(events(notices.where(F.col("to_ts").isNotNull()), no_id, F.col("to_ts"), 2)),
+        "icao", [F.col("_t"), F.col("_k")], ["_start", "_end"],
+    )
+    counted = swept.where(F.col("_k") == 1).select(
+        "report_id", "icao", F.col("_t").alias("fetched_at"),
+        (F.col("_before__start") - F.col("_before__end")).cast("long").alias("active_notices"),
+    )
+    untimed = obs.where(F.col("fetched_at").isNull()).withColumn("active_notices", F.lit(None).cast("long"))
+    return counted.unionByName(untimed)
+
+
 def airport_list_conflicts(stations: DataFrame, airports: DataFrame) -> DataFrame:
     """Codes listed more than once after normalisation, their names and the kept one."""
     names = blank_as_null(strip_ws(F.col("airport_name")))
@@ -324,6 +372,19 @@ FROM (SELECT {sql_code('icao')} AS icao, notam_no, text, min(fetched_at) AS firs
       FROM notice_snapshots WHERE notam_no IS NOT NULL AND notam_no <> '' GROUP BY 1, 2, 3)
 """
 
+ACTIVE_NOTICES_AT_OBSERVATIONS_SQL = f"""
+SELECT o.report_id, o.icao, o.fetched_at,
+       CASE WHEN o.fetched_at IS NOT NULL THEN count(n.icao) END AS active_notices
+FROM (SELECT report_id, {sql_code('icao')} AS icao, fetched_at
+      FROM (SELECT report_id, fetched_at, {OBSERVATION_SQL_COLUMNS}
+            FROM (SELECT DISTINCT ON (report_id) * FROM weather_reports)) WHERE icao IS NOT NULL) o
+LEFT JOIN (SELECT {sql_code('icao')} AS icao, {_FROM_TS} AS from_ts, {_TO_TS} AS to_ts FROM notice_store
+           WHERE {_FROM_KIND} IN ('ok', 'permanent') AND {_TO_KIND} IN ('ok', 'permanent')) n
+  ON n.icao = o.icao AND (n.from_ts IS NULL OR n.from_ts <= o.fetched_at)
+     AND (n.to_ts IS NULL OR o.fetched_at <= n.to_ts)
+GROUP BY o.report_id, o.icao, o.fetched_at
+"""
+
 VALIDITY_DURATIONS_SQL = f"""
 SELECT icao, count(*) AS notices, min(h) AS min_hours, avg(h) AS avg_hours, max(h) AS max_hours
 FROM (SELECT {sql_code('icao')} AS icao, (epoch_us({_TO_TS}) - epoch_us({_FROM_TS})) / 3600000000.0 AS h

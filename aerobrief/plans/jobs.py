@@ -203,6 +203,11 @@ def notice_text_revisions(spark: SparkSession, root: str) -> DataFrame:
     return reports.notice_text_revisions(_read(spark, root, "notice_snapshots"))
 
 
+def active_notices_at_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct weather observation: its station's stored notices active when it was fetched."""
+    return reports.active_notices_at_observations(_store(spark, root), _read(spark, root, "weather_reports"))
+
+
 def station_notice_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_notice_counts(_store(spark, root))
 
