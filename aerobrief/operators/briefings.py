@@ -115,41 +115,48 @@ def running_before(df: DataFrame, group: str, order: list[Column], value: str) -
     )
 
 
-def running_sums(df: DataFrame, group: str, order: list[Column], values: list[str]) -> tuple[DataFrame, DataFrame]:
+def running_sums(df: DataFrame, group: str | list[str], order: list[Column],
+                 values: list[str]) -> tuple[DataFrame, DataFrame]:
     """Adds ``_before_<v>`` for each column ``v`` of ``values``: its sum over
     earlier rows of the same group.
 
-    Returns the rows and a per-group table ``(group, _rows, _sum_<v>...)``.
-    Values must not be negative. Computed without putting a group in one
-    task: rows are range-partitioned by (group, order), so each partition
-    holds a contiguous slice of the order; a window per (partition, group)
-    gives running totals inside each slice, and is saved once to the shared
+    ``group`` is one column name or several. Returns the rows and a
+    per-group table ``(group..., _rows, _sum_<v>...)``. Values must not be
+    negative. Computed without putting a group in one task: rows are
+    range-partitioned by (group, order), so each partition holds a
+    contiguous slice of the order; a window per (partition, group) gives
+    running totals inside each slice, and is saved once to the shared
     folder. A small table with one row per (partition, group) then carries
     the totals of earlier slices. Rows tied on the order get exact sums
     where the tied rows' values are zero; otherwise the order must be total.
     """
-    ordered = df.repartitionByRange(F.col(group), *order).withColumn("_part", F.spark_partition_id())
-    slice_w = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    groups = [group] if isinstance(group, str) else list(group)
+    ordered = df.repartitionByRange(*[F.col(g) for g in groups], *order).withColumn("_part", F.spark_partition_id())
+    slice_w = Window.partitionBy("_part", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = saved(
         ordered.select("*", *[F.coalesce(F.sum(v).over(slice_w), F.lit(0)).alias(f"_local_{v}") for v in values]),
         "running-slices",
     )
     # Values are not negative, so the largest inclusive running total is
     # the slice total.
-    slices = local.groupBy("_part", group).agg(
+    slices = local.groupBy("_part", *groups).agg(
         F.count(F.lit(1)).alias("_slice_rows"),
         *[F.max(F.col(f"_local_{v}") + F.col(v)).alias(f"_slice_{v}") for v in values],
     )
-    carry_w = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carries = slices.select(
-        "_part", group,
+    carry_w = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carries = lookup(slices.select(
+        F.col("_part").alias("_carry_part"), *[F.col(g).alias(f"_carry_key_{i}") for i, g in enumerate(groups)],
         *[F.coalesce(F.sum(f"_slice_{v}").over(carry_w), F.lit(0)).alias(f"_carry_{v}") for v in values],
+    ))
+    # Null-safe on the group, so rows with a null key keep their sums.
+    on = [local["_part"] == carries["_carry_part"]] + [
+        local[g].eqNullSafe(carries[f"_carry_key_{i}"]) for i, g in enumerate(groups)
+    ]
+    rows = local.join(carries, on).select(
+        *[local[c] for c in local.columns if c != "_part" and not c.startswith("_local_")],
+        *[(F.col(f"_carry_{v}") + local[f"_local_{v}"]).alias(f"_before_{v}") for v in values],
     )
-    rows = local.join(lookup(carries), ["_part", group]).select(
-        *[c for c in local.columns if c != "_part" and not c.startswith("_local_")],
-        *[(F.col(f"_carry_{v}") + F.col(f"_local_{v}")).alias(f"_before_{v}") for v in values],
-    )
-    totals = slices.groupBy(group).agg(
+    totals = slices.groupBy(*groups).agg(
         F.sum("_slice_rows").alias("_rows"), *[F.sum(f"_slice_{v}").alias(f"_sum_{v}") for v in values]
     )
     return rows, totals

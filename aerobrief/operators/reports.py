@@ -21,7 +21,7 @@ from aerobrief.operators.notices import merge_notices, notice_status_at, validit
 from aerobrief.operators.requests import VALIDATED_REQUESTS_SQL
 from aerobrief.operators.weather import OBSERVATION_SQL_COLUMNS, station_observations
 from aerobrief.operators.briefings import running_sums
-from aerobrief.operators.payloads import reject_reason
+from aerobrief.operators.payloads import is_usable, reject_reason
 
 QUALIFIER = r"\AQ[A-Z]{4}\z"
 
@@ -236,6 +236,41 @@ def active_notices_at_observations(store: DataFrame, reports: DataFrame) -> Data
     return counted.unionByName(untimed)
 
 
+def provider_failure_streaks(payloads: DataFrame) -> DataFrame:
+    """Per provider and normalised station: fetches, failures, the number of
+    runs of consecutive unusable fetches, and the longest run with its first
+    and last fetch time (ties: the earlier run).
+
+    Fetches are ordered by fetch time (unknown last), then payload id. A
+    failure belongs to the run numbered by how many usable fetches came
+    before it, a running count from ``running_sums``, so a station with a
+    large share of all fetches is spread over many tasks. Failures then
+    combine map-side per run, and runs per station; the per-station fetch
+    totals come from the same pass.
+    """
+    rows = payloads.select(
+        "provider", normalise_code(F.col("icao")).alias("icao"), "fetched_at", "payload_id",
+        is_usable(F.col("status"), F.col("body")).cast("int").alias("_ok"),
+    )
+    order = [F.col("fetched_at").asc_nulls_last(), F.col("payload_id").asc_nulls_last()]
+    swept, totals = running_sums(rows, ["provider", "icao"], order, ["_ok"])
+    runs = swept.where(F.col("_ok") == 0).groupBy("provider", "icao", F.col("_before__ok").alias("_run")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"),
+    )
+    longest = F.max_by(F.struct("_n", "_first", "_last"), F.struct(F.col("_n"), -F.col("_run")))
+    per_station = runs.groupBy("provider", "icao").agg(F.count(F.lit(1)).alias("streaks"), longest.alias("_l"))
+    on = [totals["provider"].eqNullSafe(per_station["provider"]), totals["icao"].eqNullSafe(per_station["icao"])]
+    return totals.join(per_station, on, "left").select(
+        totals["provider"], totals["icao"],
+        totals["_rows"].cast("long").alias("fetches"),
+        (totals["_rows"] - totals["_sum__ok"]).cast("long").alias("failures"),
+        F.coalesce(per_station["streaks"], F.lit(0)).cast("long").alias("streaks"),
+        F.coalesce(F.col("_l._n"), F.lit(0)).cast("long").alias("longest_streak"),
+        F.col("_l._first").alias("longest_started_at"),
+        F.col("_l._last").alias("longest_last_at"),
+    )
+
+
 def airport_list_conflicts(stations: DataFrame, airports: DataFrame) -> DataFrame:
     """Codes listed more than once after normalisation, their names and the kept one."""
     names = blank_as_null(strip_ws(F.col("airport_name")))
@@ -385,6 +420,28 @@ LEFT JOIN (SELECT {sql_code('icao')} AS icao, {_FROM_TS} AS from_ts, {_TO_TS} AS
 GROUP BY o.report_id, o.icao, o.fetched_at
 """
 
+PROVIDER_FAILURE_STREAKS_SQL = f"""
+WITH p AS (SELECT provider, {sql_code('icao')} AS icao, fetched_at, payload_id,
+                  (status IS NOT NULL AND status < 400 AND body IS NOT NULL AND body <> '') AS ok
+           FROM payloads),
+s AS (SELECT *, count(*) FILTER (WHERE ok) OVER (
+        PARTITION BY provider, icao ORDER BY fetched_at ASC NULLS LAST, payload_id ASC NULLS LAST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run
+      FROM p),
+f AS (SELECT provider, icao, run, count(*) AS n, min(fetched_at) AS a, max(fetched_at) AS b
+      FROM s WHERE NOT ok GROUP BY provider, icao, run),
+c AS (SELECT provider, icao, count(*) AS streaks FROM f GROUP BY provider, icao),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY provider, icao ORDER BY n DESC, run ASC) AS rn FROM f)
+      WHERE rn = 1),
+t AS (SELECT provider, icao, count(*) AS fetches, count(*) FILTER (WHERE NOT ok) AS failures
+      FROM p GROUP BY provider, icao)
+SELECT t.provider, t.icao, t.fetches, t.failures, coalesce(c.streaks, 0) AS streaks,
+       coalesce(l.n, 0) AS longest_streak, l.a AS longest_started_at, l.b AS longest_last_at
+FROM t
+LEFT JOIN c ON c.provider IS NOT DISTINCT FROM t.provider AND c.icao IS NOT DISTINCT FROM t.icao
+LEFT JOIN l ON l.provider IS NOT DISTINCT FROM t.provider AND l.icao IS NOT DISTINCT FROM t.icao
+"""
+
 VALIDITY_DURATIONS_SQL = f"""
 SELECT icao, count(*) AS notices, min(h) AS min_hours, avg(h) AS avg_hours, max(h) AS max_hours
 FROM (SELECT {sql_code('icao')} AS icao, (epoch_us({_TO_TS}) - epoch_us({_FROM_TS})) / 3600000000.0 AS h

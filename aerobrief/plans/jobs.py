@@ -208,6 +208,11 @@ def active_notices_at_observations(spark: SparkSession, root: str) -> DataFrame:
     return reports.active_notices_at_observations(_store(spark, root), _read(spark, root, "weather_reports"))
 
 
+def provider_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider and station: runs of consecutive unusable fetches and the longest one."""
+    return reports.provider_failure_streaks(_read(spark, root, "payloads"))
+
+
 def station_notice_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_notice_counts(_store(spark, root))
 

@@ -51,6 +51,7 @@ ORACLE_SQL: dict[str, str] = {
     "notice_expiry_report": reports.NOTICE_EXPIRY_REPORT_SQL,
     "notice_text_revisions": reports.NOTICE_TEXT_REVISIONS_SQL,
     "active_notices_at_observations": reports.ACTIVE_NOTICES_AT_OBSERVATIONS_SQL,
+    "provider_failure_streaks": reports.PROVIDER_FAILURE_STREAKS_SQL,
     "notice_validity_durations": reports.VALIDITY_DURATIONS_SQL,
     "quarantine_bad_notices": reports.QUARANTINE_SQL,
     "pending_summaries": enrich.PENDING_SUMMARIES_SQL,
