@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerobrief.llm.mixing import apply_mix
 from aerobrief.llm.near_duplicates import drop_near_duplicates
@@ -30,8 +31,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Mask credentials that look live."""
-    return mask_secrets(docs)
+    """Mask credentials that look live, and measure the texts again."""
+    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
