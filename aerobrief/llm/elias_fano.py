@@ -38,8 +38,9 @@ class EliasFano:
         self.size, self.low_bits, low = _HEAD.unpack_from(data)
         self.low = np.frombuffer(data, np.uint8, low, _HEAD.size)
         self.high = np.frombuffer(data, np.uint8, offset=_HEAD.size + low)
-        ones = np.bitwise_count(self.high)
-        self.before = np.concatenate([[0], np.cumsum(np.add.reduceat(ones, np.arange(0, len(ones), _STEP)))]) if len(ones) else np.zeros(1, np.int64)
+        ones = np.cumsum(np.bitwise_count(self.high), dtype=np.int64)
+        # The number of values before each stretch.
+        self.before = np.append(0, ones[_STEP - 1::_STEP])
 
     def __len__(self) -> int:
         return self.size
