@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from aerobrief.session import saved
 
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 512
 STEP = 4  # impacts are quantised to multiples of this
 # Lowest impact of each segment, as parts of the largest one in the block.
 SEGMENTS = (0.5, 0.25, 0.1, 0.04, 0.0)
