@@ -67,6 +67,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
+        self.in_text = False
 
     def handle_starttag(self, tag, attrs):
         parent = self.stack[-1]
@@ -86,8 +87,16 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if data:
-            self.stack[-1].children.append(data)
+        # The parser may deliver one text in pieces, as around a bare "<".
+        children = self.stack[-1].children
+        if self.in_text and children and isinstance(children[-1], str):
+            children[-1] += data
+        elif data:
+            children.append(data)
+        self.in_text = True
+
+    def handle_comment(self, data):
+        self.in_text = False
 
     def unknown_decl(self, data):
         if data.startswith("CDATA["):

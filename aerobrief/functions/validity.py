@@ -124,7 +124,7 @@ def with_validity_end(df: DataFrame, source: str, out: str, offset_hours: float
             F.concat(F.lit("("), pm.cast("string"), F.lit(")")),
             py.cast("string"),
             F.lit(HOUR_WORD),
-            F.date_format(F.col(t("lts")), "HH:mm:ss"),
+            F.substring(F.col(t("lts")).cast("string"), 12, 8),
             F.lit(LOCAL_WORD),
         ),
         F.when(F.col(t("est")), F.lit(f" - {ESTIMATED_WORD}")).otherwise(F.lit("")),

@@ -199,18 +199,20 @@ def extract_last_line(payloads: DataFrame) -> DataFrame:
 def json_string_field(body: Column, field: str) -> Column:
     """The top-level ``field`` of a JSON object when it is a JSON string, else null.
 
-    The body is parsed once as a variant, which gives the field's JSON type,
-    so a number or object in the field gives null rather than its text.
-    Objects with repeated keys are valid JSON but not valid variants; for
-    those the last value is read with ``from_json``.
+    The body is read as the only item of an array, since the parser stops at
+    the end of a first value and would accept anything after it. It is parsed
+    as a variant, which gives the field's JSON type, so a number or object in
+    the field gives null rather than its text. Objects with repeated keys are
+    valid JSON but not valid variants; for those the last value is read with
+    ``from_json``.
     """
-    v = F.try_parse_json(body)
-    value = F.try_variant_get(v, f"$.{field}", "string")
-    is_string = F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant")) == "STRING"
-    repeated_keys = v.isNull() & F.from_json(body, f"`{field}` string", {"mode": "PERMISSIVE"})[field].isNotNull()
-    return F.when(is_string, value).when(
-        repeated_keys, F.from_json(body, f"`{field}` string", {"mode": "PERMISSIVE"})[field]
-    )
+    alone = F.when(body.rlike(r"(?s)\}\s*\z"), F.concat(F.lit("["), body, F.lit("]")))
+    v = F.try_parse_json(alone)
+    single = F.try_variant_get(v, "$[1]", "variant").isNull()
+    items = F.from_json(alone, f"array<struct<`{field}`:variant>>", {"allowSingleQuotes": "false"})
+    last = F.when(v.isNull() & (F.size(items) == 1), F.get(items, F.lit(0))[field])
+    value = F.coalesce(F.when(single, F.try_variant_get(v, f"$[0].{field}", "variant")), last)
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def extract_json_reports(payloads: DataFrame) -> DataFrame:

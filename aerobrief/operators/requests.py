@@ -193,7 +193,7 @@ def request_log_rows(served: DataFrame) -> DataFrame:
         F.col("user_id").alias("UserID"),
         blank("username").alias("Username"),
         blank("phone").alias("Phone"),
-        F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("DateTime"),
+        F.substring(F.col("ts").cast("string"), 1, 19).alias("DateTime"),
         F.col("category").alias("MessageType"),
         F.col("icao").alias("Airport"),
     )
