@@ -1,6 +1,6 @@
 """Identify the language of texts: the family first, then the language within it.
 
-Words are described by their one- to four-letter parts. One linear support
+Words, taken as runs of letters, are described by their parts of one to three. One linear support
 vector machine for every pair of families votes for a family; then one for every
 pair of its languages votes for the language. Languages of one family share most
 of their letters, and these models attend only to what tells them apart.
@@ -39,13 +39,22 @@ FAMILIES = {
     "slavic": ("ru", "uk", "be", "pl", "cs", "sk", "bg", "sr", "hr", "sl"),
 }
 _FAMILY = {language: family for family, languages in FAMILIES.items() for language in languages}
-_LETTER = re.compile(r"[^\W\d_]")
+_WORDS = re.compile(r"[^\W\d_]+")
+
+
+# There are few different parts, so their places are looked up.
+_PLACES = Memo(lambda part: xxhash.xxh32_intdigest(part) % WIDTH)
+
+
+def words_of(text: str | None) -> list[str]:
+    return _WORDS.findall((text or "").lower())
 
 
 def word_parts(word: str) -> np.ndarray:
-    """Places of a word's parts of one to four characters, edges marked."""
-    word = f" {word.lower()[:200]} "
-    return np.array([xxhash.xxh32_intdigest(word[i:i + n]) % WIDTH for n in (1, 2, 3, 4) for i in range(len(word) - n + 1)], np.int64)
+    """Places of a word's parts of one to three characters, edges marked."""
+    word = f" {word} "
+    parts = [*word, *map("".join, zip(word, word[1:])), *map("".join, zip(word, word[1:], word[2:]))]
+    return np.fromiter(map(_PLACES.__getitem__, parts), np.int64, len(parts))
 
 
 @dataclass
@@ -59,7 +68,7 @@ class LanguageModel:
 
     def __post_init__(self):
         # A word's sum of weights for every pair, then its number of parts.
-        self.words = Memo(self._word, limit=300_000)
+        self.words = Memo(self._word, limit=800_000)
 
     def __reduce__(self):
         return LanguageModel, (self.families, self.pairs, self.weights, self.constants)
@@ -83,9 +92,9 @@ class LanguageModel:
         return best, wins[best][2]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.families or not text or not _LETTER.search(text):
+        words = words_of(text)
+        if not self.families or not words:
             return UNKNOWN, 0.0
-        words = text.split()
         sums = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.float32).reshape(len(words), -1).sum(0, dtype=float)
         margin = dict(zip(self.pairs, SCALE * sums[:-1] / sums[-1] + self.constants))
         family, sure = self._vote(list(self.families), margin)
@@ -119,7 +128,7 @@ def _parts(texts: pa.Array) -> pa.Array:
     parts = Memo(lambda word: word_parts(word).tobytes(), limit=100_000)
     at, values = [], []
     for text in texts.to_pylist():
-        found, counts = np.unique(np.frombuffer(b"".join(map(parts.__getitem__, (text or "").split())), np.int64), return_counts=True)
+        found, counts = np.unique(np.frombuffer(b"".join(map(parts.__getitem__, words_of(text))), np.int64), return_counts=True)
         at.append(found.astype(np.int32))
         values.append((SCALE * counts / max(1, counts.sum())).astype(np.float32))
     return pa.StructArray.from_arrays([pa.array(at, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float32()))], names=["at", "value"])

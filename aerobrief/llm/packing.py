@@ -93,10 +93,13 @@ class SquarePacker:
             self.counts[level + size] += 1
             self.open += 1
             if self.open > self.max_open:
-                self.close()
+                self.close(last=False)
 
-    def close(self) -> None:
-        """Run the open sequences together, fullest first, and cut them anew."""
+    def close(self, last: bool = True) -> None:
+        """Run the open sequences together, fullest first, and cut them anew.
+
+        What doesn't fill a sequence stays open unless this is the ``last`` call.
+        """
         waiting = [x for fill in reversed(self.fills) for x in fill]
         names = iter([sequence for sequence, _ in waiting])
         cut, room = [], self.length
@@ -110,11 +113,14 @@ class SquarePacker:
                     if not room:
                         self._emit(cut, next(names))
                         cut, room = [], self.length
-        if cut:
-            self._emit(cut, next(names))
         self.fills = [[] for _ in range(self.length)]
         self.counts[:] = 0
         self.open = 0
+        if cut and last:
+            self._emit(cut, next(names))
+        elif cut:
+            self.fills[self.length - room].append((next(names), cut))
+            self.counts[self.length - room] = self.open = 1
 
 
 def _pack(path: str, end_id: int, length: int):

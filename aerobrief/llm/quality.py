@@ -116,8 +116,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = PER
         labels.select(F.col(id_column).alias("_id"), F.col(label_column).alias("_good")).where("_good is not null and _id is not null"),
         "_good", "_id", per_class)
     # At most ``per_class`` ids of each label, so the sample fits on every executor.
-    rows = docs.join(F.broadcast(wanted), docs[id_column] == F.col("_id")).select(
-        "_id", "_good", _features(F.col(text_column)).alias("at")).toArrow()
+    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
+    rows = texts.join(F.broadcast(wanted), "_id").select("_id", "_good", _features(F.col("_text")).alias("at")).toArrow()
     texts = [x.values.to_numpy() for x in rows["at"]]
     order = np.argsort(rows["_id"].to_numpy(), kind="stable")
     good = np.array([x == 1 for x in rows["_good"].to_pylist()], bool)
