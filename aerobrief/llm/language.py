@@ -68,14 +68,14 @@ class LanguageModel:
 
     def __post_init__(self):
         # A word's sum of weights for every pair, then its number of parts.
+        self.counted = np.hstack([self.weights, np.ones((WIDTH, 1), np.float32)])
         self.words = Memo(self._word, limit=800_000)
 
     def __reduce__(self):
         return LanguageModel, (self.families, self.pairs, self.weights, self.constants)
 
     def _word(self, word: str) -> bytes:
-        parts = word_parts(word)
-        return np.append(self.weights[parts].sum(0), len(parts)).astype(np.float32).tobytes()
+        return np.add.reduce(self.counted.take(word_parts(word), axis=0), axis=0).tobytes()
 
     def _vote(self, names: list[str], margin: dict[tuple[str, str], float]) -> tuple[str, float]:
         """The name that wins most pairs, then by its margins, and its score."""
@@ -140,8 +140,8 @@ def train_language_model(docs: DataFrame, per_language: int = PER_LANGUAGE, id_c
     known = docs.select(F.col(id_column).alias("_id"), F.col(language_column).alias("_language")).where("_language is not null and _id is not null")
     wanted = linear.sample_by_class(known, "_language", "_id", per_language)
     # At most ``per_language`` ids of each language, so the sample fits on every executor.
-    rows = docs.join(F.broadcast(wanted), docs[id_column] == F.col("_id")).where(F.col(text_column).isNotNull()).select(
-        "_id", "_language", _parts(F.col(text_column)).alias("x")).orderBy("_id").toArrow().to_pydict()
+    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).where("_text is not null")
+    rows = texts.join(F.broadcast(wanted), "_id").select("_id", "_language", _parts(F.col("_text")).alias("x")).orderBy("_id").toArrow().to_pydict()
     texts = [(np.array(x["at"], np.int64), np.array(x["value"], float)) for x in rows["x"]]
     return fit(texts, rows["_language"])
 
