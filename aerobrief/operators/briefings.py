@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerobrief.functions.text import has_text, normalise_code, sql_code, strip_ws
-from aerobrief.operators.notices import MERGED_STORE_SQL
+from aerobrief.operators.notices import MERGED_STORE_SQL, NOTICE_COLUMNS, validity_bounds, validity_status
 from aerobrief.sources.tables import AIRPORTS_SQL
 from aerobrief.functions.validity import with_validity_end
 from aerobrief.operators.lookups import lookup
@@ -102,13 +102,14 @@ def briefing_stations(airports: DataFrame, store: DataFrame) -> DataFrame:
     return airports.select("icao").unionByName(stored).distinct()
 
 
-def running_before(df: DataFrame, group: str, order: list[Column], value: str) -> tuple[DataFrame, DataFrame]:
+def running_before(df: DataFrame, group: str, order: list[Column], value: str,
+                   keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Adds ``_before``: the sum of ``value`` over earlier rows of the same group.
 
     Returns the rows and a per-group table ``(group, _rows, _sum)``.
     See ``running_sums``.
     """
-    rows, totals = running_sums(df, group, order, [value])
+    rows, totals = running_sums(df, group, order, [value], keep)
     return (
         rows.withColumnRenamed(f"_before_{value}", "_before"),
         totals.withColumnRenamed(f"_sum_{value}", "_sum"),
@@ -116,11 +117,12 @@ def running_before(df: DataFrame, group: str, order: list[Column], value: str) -
 
 
 def running_sums(df: DataFrame, group: str | list[str], order: list[Column],
-                 values: list[str]) -> tuple[DataFrame, DataFrame]:
+                 values: list[str], keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Adds ``_before_<v>`` for each column ``v`` of ``values``: its sum over
     earlier rows of the same group.
 
-    ``group`` is one column name or several. Returns the rows and a
+    ``group`` is one column name or several. Of the other columns, only those in
+    ``keep`` are saved and returned (default: all). Returns the rows and a
     per-group table ``(group..., _rows, _sum_<v>...)``. Values must not be
     negative. Computed without putting a group in one task: rows are
     range-partitioned by (group, order), so each partition holds a
@@ -134,7 +136,7 @@ def running_sums(df: DataFrame, group: str | list[str], order: list[Column],
     ordered = df.repartitionByRange(*[F.col(g) for g in groups], *order).withColumn("_part", F.spark_partition_id())
     slice_w = Window.partitionBy("_part", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = saved(
-        ordered.select("*", *[F.coalesce(F.sum(v).over(slice_w), F.lit(0)).alias(f"_local_{v}") for v in values]),
+        ordered.select(*([*groups, *values, *keep, "_part"] if keep is not None else ["*"]), *[F.coalesce(F.sum(v).over(slice_w), F.lit(0)).alias(f"_local_{v}") for v in values]),
         "running-slices",
     )
     # Values are not negative, so the largest inclusive running total is
@@ -179,7 +181,7 @@ def notice_pieces(store: DataFrame, airports: DataFrame, offset_hours: float = 3
     the first.
     """
     entries = notice_entries(store, offset_hours).withColumn("_len", F.length("entry") + 1)
-    positioned, totals = running_before(entries, "icao", entry_order(), "_len")
+    positioned, totals = running_before(entries, "icao", entry_order(), "_len", keep=["entry"])
     named = attach_airport_names(airports.select("icao").unionByName(totals.select("icao")).distinct(), airports)
     heads = named.join(totals, "icao", "left").select(
         "icao",
@@ -319,6 +321,28 @@ def weather_briefings(json_reports: DataFrame, json_codes: DataFrame, airports:
     )
 
 
+def combined_briefings(observations: DataFrame, store: DataFrame, airports: DataFrame,
+                       offset_hours: float = 3.5) -> DataFrame:
+    """Per station: its observation followed by the notices active when it was fetched.
+
+    ``observations`` has at most one row per station: ``icao``, ``report_id``,
+    ``fetched_at`` and ``raw_metar``.
+    """
+    at = observations.select("icao", F.col("fetched_at").alias("_at"))
+    stored = validity_bounds(store.withColumn("icao", normalise_code(F.col("icao"))))
+    active = saved(
+        stored.join(lookup(at), "icao").where(validity_status(F.col("_at")) == "active").select(*NOTICE_COLUMNS),
+        "active-notices")
+    counts = active.groupBy("icao").agg(F.count(F.lit(1)).alias("active_notices"))
+    notices = notice_briefings(active, airports, offset_hours).withColumnRenamed("briefing", "_notices")
+    return observations.join(counts, "icao", "left").join(notices, "icao", "left").select(
+        "icao", "report_id", F.col("fetched_at").alias("observed_at"),
+        F.coalesce("active_notices", F.lit(0)).cast("long").alias("active_notices"),
+        F.concat(weather_heading(F.col("icao")), F.col("raw_metar"), F.lit("\n\n"),
+                 F.coalesce("_notices", no_notices_text(F.col("icao")))).alias("briefing"),
+    )
+
+
 def answer_requests(validated: DataFrame, notice_parts: DataFrame, weather: DataFrame) -> DataFrame:
     """Route each validated request to its briefing parts.
 

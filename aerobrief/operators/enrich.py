@@ -8,7 +8,6 @@ they are applied so a retried task never changes what was applied.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import pandas as pd
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerobrief import schemas
-from aerobrief.functions.text import is_pending, normalise_code, sql_code
+from aerobrief.functions.text import has_text, is_pending, normalise_code, sql_code, sql_strip
+from aerobrief.operators.lookups import lookup
 
 # The instruction given with every notice text. It asks for a short Persian
 # description that keeps English aviation abbreviations as they are and
@@ -28,8 +28,6 @@ PROMPT_INSTRUCTIONS = (
     "times or the source of the notice. Use the glossary below to understand the "
     "abbreviations.\n\nGlossary:\n"
 )
-# Upper bound on glossary size for jobs that turn terms into expressions.
-MAX_GLOSSARY_TERMS = 5000
 
 PROMPTS = T.StructType([T.StructField("text", T.StringType()), T.StructField("prompt", T.StringType())])
 RESULTS = T.StructType([T.StructField("text", T.StringType()), T.StructField("summary", T.StringType())])
@@ -135,33 +133,45 @@ def apply_summaries(store: DataFrame, results: DataFrame) -> DataFrame:
     return joined.select(*[filled.alias(c) if c == "summary" else F.col(c) for c in schemas.NOTICE_COLUMNS])
 
 
-def term_pattern(term: str) -> str:
-    """A Java regex finding ``term`` not touching an ASCII letter or digit."""
-    return r"(?<![A-Za-z0-9])" + re.escape(term) + r"(?![A-Za-z0-9])"
+def reuse_known_summaries(store: DataFrame, filled: Observation | None = None) -> DataFrame:
+    """Fill pending summaries from stored notices, of any station, with the same text.
+
+    Of several known summaries the greatest is taken. Notices without a text stay
+    pending, and existing summaries never change. ``filled`` records the number
+    of filled rows as ``filled``.
+    """
+    known = store.where(has_text(F.col("summary")) & (F.col("text") != "")).groupBy("text").agg(
+        F.max("summary").alias("_known"))
+    fills = is_pending(F.col("summary")) & F.col("_known").isNotNull()
+    joined = store.join(known, "text", "left")
+    if filled is not None:
+        joined = joined.observe(filled, F.count_if(fills).alias("filled"))
+    summary = F.when(fills, F.col("_known")).otherwise(F.col("summary")).alias("summary")
+    return joined.select(*[summary if c == "summary" else F.col(c) for c in schemas.NOTICE_COLUMNS])
 
 
 def glossary_term_hits(store: DataFrame, terms: DataFrame) -> DataFrame:
     """Per glossary term, the pending notices whose text uses it.
 
-    The glossary is a fixed lookup, checked against ``MAX_GLOSSARY_TERMS``
-    and turned into one literal pattern per term, compiled once per task.
-    Each pending text is tested against every term in one pass and only the
-    hits are exploded, so no (notice, term) pairs are ever materialised.
+    A term is used where it touches no other ASCII letter or digit, so its first
+    run of letters and digits is a whole run of the text as well. Texts are
+    joined to terms on such runs (on single characters for terms that have
+    none), and only those pairs are searched for the whole term.
     """
-    listed = terms.select("term").orderBy("term").limit(MAX_GLOSSARY_TERMS + 1).collect()
-    if len(listed) > MAX_GLOSSARY_TERMS:
-        raise ValueError(f"glossary has more than {MAX_GLOSSARY_TERMS} terms")
-    names = [r["term"] for r in listed]
-    text = F.col("text")
-    hits = F.filter(
-        F.array(*[F.when(text.rlike(term_pattern(t)), F.lit(t)) for t in names]) if names else F.array().cast("array<string>"),
-        lambda x: x.isNotNull(),
-    )
+    words = r"[A-Za-z0-9]+"
+    keyed = terms.select("term", F.when(F.col("term").rlike(words), F.regexp_extract("term", words, 0))
+                         .otherwise(F.substring("term", 1, 1)).alias("_run"))
+    texts = store.where(is_pending(F.col("summary")) & F.col("text").isNotNull()).groupBy("text").agg(
+        F.count(F.lit(1)).alias("_notices"))
+    runs = F.array_distinct(F.regexp_extract_all("text", F.lit(rf"{words}|[^A-Za-z0-9]"), F.lit(0)))
+    quoted = F.concat(F.lit(r"\Q"), F.replace(F.col("term"), F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    whole = F.concat(F.lit("(?<![A-Za-z0-9])"), quoted, F.lit("(?![A-Za-z0-9])"))
     counted = (
-        store.where(is_pending(F.col("summary")) & text.isNotNull())
-        .select(F.explode(hits).alias("term"))
+        texts.select("text", "_notices", F.explode(F.array_append(runs, F.lit(""))).alias("_run"))
+        .join(lookup(keyed), "_run")
+        .where(F.regexp_like("text", whole))
         .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("pending_notices"))
+        .agg(F.sum("_notices").alias("pending_notices"))
     )
     return terms.select("term").join(counted, "term", "left").select(
         "term", F.coalesce(F.col("pending_notices"), F.lit(0)).cast("long").alias("pending_notices")
@@ -188,3 +198,19 @@ SELECT s.icao, s.notam_no, s.q_code, s.valid_from, s.valid_to, s.schedule, s.tex
             ELSE s.summary END AS summary
 FROM notice_store s LEFT JOIN best b ON s.text = b.text
 """
+
+GLOSSARY_TERM_HITS_SQL = r"""
+SELECT t.term, count(n.text) AS pending_notices
+FROM (SELECT DISTINCT term FROM glossary WHERE term IS NOT NULL) t
+LEFT JOIN notice_store n ON (n.summary IS NULL OR n.summary = '')
+  AND regexp_matches(n.text, '(^|[^A-Za-z0-9])' || regexp_escape(t.term) || '($|[^A-Za-z0-9])')
+GROUP BY t.term
+"""
+
+REUSED_SUMMARIES_SQL = f"""
+SELECT s.* REPLACE (CASE WHEN s.summary IS NULL OR s.summary = '' THEN coalesce(k.summary, s.summary)
+                         ELSE s.summary END AS summary)
+FROM notice_store s
+LEFT JOIN (SELECT text, max(summary) AS summary FROM notice_store
+           WHERE text <> '' AND {sql_strip('summary')} <> '' GROUP BY text) k ON k.text = s.text
+"""

@@ -202,16 +202,14 @@ def validity_bounds(notices: DataFrame) -> DataFrame:
     return with_validity_end(with_validity_end(notices, "valid_from", "_from"), "valid_to", "_to")
 
 
-def notice_status_at(store: DataFrame, instant: str) -> DataFrame:
-    """Classify each notice as active, future, expired or unknown at ``instant``.
+def validity_status(t: Column) -> Column:
+    """Status at ``t`` of a notice with the bounds of ``validity_bounds``.
 
     Both ends are inclusive. A permanent end is open; an unreadable start,
     or an unreadable end that is not permanent, makes the status unknown.
     """
-    t = F.lit(instant).cast("timestamp_ntz")
-    b = validity_bounds(store)
     readable = ("ok", "permanent")
-    status = (
+    return (
         F.when(
             ~F.col("_from.kind").isin(*readable) | ~F.col("_to.kind").isin(*readable),
             F.lit("unknown"),
@@ -220,12 +218,16 @@ def notice_status_at(store: DataFrame, instant: str) -> DataFrame:
         .when(F.col("_to.ts") < t, F.lit("expired"))
         .otherwise(F.lit("active"))
     )
-    return b.select(
+
+
+def notice_status_at(store: DataFrame, instant: str) -> DataFrame:
+    """Classify each notice as active, future, expired or unknown at ``instant``."""
+    return validity_bounds(store).select(
         normalise_code(F.col("icao")).alias("icao"),
         "notam_no",
         F.col("_from.ts").alias("from_ts"),
         F.col("_to.ts").alias("to_ts"),
-        status.alias("status"),
+        validity_status(F.lit(instant).cast("timestamp_ntz")).alias("status"),
     )
 
 

@@ -257,6 +257,12 @@ SELECT payload_id, provider, icao, fetched_at, 0 AS pos,
 FROM payloads WHERE provider = 'weather_json' AND {_USABLE}
 """
 
+REPORT_LINES_SQL = f"""
+SELECT raw, fetched_at FROM weather_reports
+UNION ALL SELECT raw, fetched_at FROM ({LAST_LINES_SQL})
+UNION ALL SELECT raw, fetched_at FROM ({JSON_REPORTS_SQL})
+"""
+
 PROVIDER_FETCH_HEALTH_SQL = f"""
 SELECT provider, {sql_code('icao')} AS icao, count(*) AS attempts,
        count(*) FILTER (WHERE status IS NULL) AS transport_errors,

@@ -131,9 +131,9 @@ def quarantine_reason(snapshots: DataFrame) -> DataFrame:
     return bounds.withColumn("reason", reason).drop("_from", "_to")
 
 
-def quarantine_bad_notices(snapshots: DataFrame) -> DataFrame:
-    """One labelled row per snapshot row: feed, fetched_at, icao, notam_no, reason."""
-    return quarantine_reason(snapshots).select(
+def quarantine_labels(checked: DataFrame) -> DataFrame:
+    """One row per checked snapshot row: feed, fetched_at, icao, notam_no, reason."""
+    return checked.select(
         "feed", "fetched_at", normalise_code(F.col("icao")).alias("icao"), "notam_no", "reason",
     )
 

@@ -2,7 +2,7 @@
 
 Requests can be delivered twice (identical rows) and late; every job first
 reduces them to one row per ``request_id``. User activity is heavily
-skewed, so per-user work is split by day before anything is ordered.
+skewed, so requests are combined per time slot before anything is ordered.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerobrief.functions.instants import time_slot, wall_micros
 from aerobrief.functions.text import normalise_code, sql_code, sql_strip
 from aerobrief.operators.lookups import lookup
 
@@ -86,52 +87,27 @@ def request_volume_daily(requests: DataFrame) -> DataFrame:
 def user_sessions(requests: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Sessions of each user's requests, split by more than ``gap_minutes`` of silence.
 
-    Exact and skew-proof: requests are ordered only inside (user, day)
-    buckets, giving sub-sessions; a per-(user, day) summary table, far
-    smaller than the requests, then decides which sub-session continues a
-    session from an earlier day, and rows are finally grouped by (user,
-    session start) with partial aggregation.
+    Requests in one slot of ``gap_minutes`` are never that far apart, so a slot
+    lies in one session. Requests are first combined per user, slot and station;
+    only one row per user and slot is then put in order, however busy the user.
     """
-    gap = F.lit(gap_minutes * 60_000_000)
-    rows = dedupe_requests(requests).select(
-        "user_id", "ts", normalise_code(F.col("code")).alias("icao"), F.to_date("ts").alias("_day"),
-    )
-    in_day = Window.partitionBy("user_id", "_day").orderBy("ts")
-    prev = F.lag("ts").over(in_day)
-    rows = rows.withColumn(
-        "_new", prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col("ts")) > gap)
-    ).withColumn(
-        "_sub_start",
-        F.last(F.when(F.col("_new"), F.col("ts")), ignorenulls=True).over(
-            in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    days = rows.groupBy("user_id", "_day").agg(
-        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.max("_sub_start").alias("_last_sub"),
-    )
-    by_day = Window.partitionBy("user_id").orderBy("_day")
-    prev_last = F.lag("_last").over(by_day)
-    days = days.withColumn(
-        "_joins",
-        F.coalesce(F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) <= gap, F.lit(False)),
+    per_station = (
+        dedupe_requests(requests)
+        .groupBy("user_id", time_slot(F.col("ts"), gap_minutes).alias("_slot"), normalise_code(F.col("code")).alias("icao"))
+        .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_n"))
     )
-    reset = (F.col("_last_sub") != F.col("_first")) | ~F.col("_joins")
-    days = days.withColumn(
-        "_out",
-        F.last(F.when(reset, F.col("_last_sub")), ignorenulls=True).over(
-            by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    ).withColumn("_carry", F.when(F.col("_joins"), F.lag("_out").over(by_day)))
-    joined = rows.join(days.select("user_id", "_day", "_first", "_carry"), ["user_id", "_day"])
-    start = F.when(
-        (F.col("_sub_start") == F.col("_first")) & F.col("_carry").isNotNull(), F.col("_carry")
-    ).otherwise(F.col("_sub_start"))
+    slots = per_station.groupBy("user_id", "_slot").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    in_order = Window.partitionBy("user_id").orderBy("_slot")
+    silence = wall_micros(F.col("_first")) - wall_micros(F.lag("_last").over(in_order))
+    opens = F.coalesce(silence > gap_minutes * 60_000_000, F.lit(True))
+    starts = slots.withColumn("_opened", F.when(opens, F.col("_first"))).select(
+        "user_id", "_slot", F.last("_opened", ignorenulls=True).over(in_order).alias("session_start"))
     return (
-        joined.withColumn("session_start", start)
+        per_station.join(starts, ["user_id", "_slot"])
         .groupBy("user_id", "session_start")
         .agg(
-            F.max("ts").alias("session_end"),
-            F.count(F.lit(1)).alias("requests"),
+            F.max("_last").alias("session_end"),
+            F.sum("_n").alias("requests"),
             F.count_distinct("icao").alias("stations"),
         )
     )
@@ -203,7 +179,7 @@ def request_log_rows(served: DataFrame) -> DataFrame:
 # jobs above return; the tests compare each job with its statement.
 _SQL_ONCE = "(SELECT DISTINCT ON (request_id) * FROM requests)"
 _SQL_ICAO = f"CASE WHEN channel = 'typed' THEN {sql_code('code')} ELSE code END"
-_SQL_VALIDATED = f"""(SELECT *,
+VALIDATED_TIMES_SQL = f"""(SELECT *,
   CASE WHEN NOT coalesce(CASE WHEN channel = 'typed' THEN regexp_full_match(icao, '[A-Z]{{4}}')
                               ELSE regexp_full_match(icao, '[A-Z0-9]+') END, false) THEN 'bad_code'
        WHEN category IS NULL THEN 'no_category'
@@ -211,7 +187,7 @@ _SQL_VALIDATED = f"""(SELECT *,
        ELSE 'ok' END AS status
   FROM (SELECT *, {_SQL_ICAO} AS icao FROM {_SQL_ONCE}))"""
 
-VALIDATED_REQUESTS_SQL = f"SELECT request_id, channel, category, icao, status FROM {_SQL_VALIDATED}"
+VALIDATED_REQUESTS_SQL = f"SELECT request_id, channel, category, icao, status FROM {VALIDATED_TIMES_SQL}"
 
 DEDUPED_REQUESTS_SQL = f"SELECT * FROM {_SQL_ONCE}"
 
@@ -236,12 +212,12 @@ SELECT user_id, count(*) AS requests, min(ts) AS first_ts, max(ts) AS last_ts,
        count(DISTINCT {sql_code('code')}) AS stations,
        count(*) FILTER (WHERE category = 'NOTAM') AS notam, count(*) FILTER (WHERE category = 'METAR') AS metar,
        count(*) FILTER (WHERE status <> 'ok') AS rejected
-FROM {_SQL_VALIDATED} GROUP BY user_id
+FROM {VALIDATED_TIMES_SQL} GROUP BY user_id
 """
 
 TOP_REQUESTED_STATIONS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, icao) AS INTEGER) AS rank, icao, count(*) AS requests
-FROM {_SQL_VALIDATED} WHERE status = 'ok' GROUP BY icao ORDER BY rank LIMIT 10
+FROM {VALIDATED_TIMES_SQL} WHERE status = 'ok' GROUP BY icao ORDER BY rank LIMIT 10
 """
 
 _SQL_LISTED = f"""(SELECT DISTINCT {sql_code('icao')} AS icao FROM stations
@@ -249,7 +225,7 @@ _SQL_LISTED = f"""(SELECT DISTINCT {sql_code('icao')} AS icao FROM stations
 
 UNKNOWN_STATION_REQUESTS_SQL = f"""
 SELECT icao, count(*) AS requests, count(DISTINCT user_id) AS users
-FROM {_SQL_VALIDATED} WHERE status = 'ok' AND icao NOT IN (SELECT icao FROM {_SQL_LISTED})
+FROM {VALIDATED_TIMES_SQL} WHERE status = 'ok' AND icao NOT IN (SELECT icao FROM {_SQL_LISTED})
 GROUP BY icao
 """
 
@@ -257,5 +233,10 @@ REQUEST_LOG_SQL = f"""
 SELECT coalesce(first_name, '') AS "Name", coalesce(last_name, '') AS "Family", user_id AS "UserID",
        coalesce(username, '') AS "Username", coalesce(phone, '') AS "Phone",
        strftime(ts, '%Y-%m-%d %H:%M:%S') AS "DateTime", category AS "MessageType", icao AS "Airport"
-FROM {_SQL_VALIDATED} WHERE status = 'ok'
+FROM {VALIDATED_TIMES_SQL} WHERE status = 'ok'
+"""
+
+STATION_NOTICES_SQL = f"""
+SELECT * REPLACE ({sql_code('icao')} AS icao) FROM notice_store
+WHERE {sql_code('icao')} IN (SELECT {sql_code('code')} FROM requests)
 """

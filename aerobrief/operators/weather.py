@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerobrief.functions.instants import time_slot, wall_micros
 from aerobrief.functions.metar import observation_columns
 from aerobrief.functions.text import SQL_WS
 
@@ -92,34 +93,19 @@ def wind_gust_alerts(reports: DataFrame, threshold: int = GUST_ALERT_KNOTS) -> D
 def observation_gaps(reports: DataFrame, minutes: int = GAP_MINUTES) -> DataFrame:
     """Periods longer than ``minutes`` in which a station sent no decodable report.
 
-    A busy station is not processed in one task: times are first reduced to
-    distinct (station, time) pairs, then consecutive pairs are found inside
-    each (station, day) bucket by a window over that bucket only, and the
-    step from one non-empty day to the next comes from a small table with
-    one row per (station, day).
+    Reports in one slot of ``minutes`` are never that far apart, so only the first
+    and last time of every station and slot are put in order, however many
+    reports a station sends.
     """
-    times = station_observations(reports).select("icao", "fetched_at").distinct()
-    times = times.withColumn("_day", F.to_date("fetched_at"))
-    inside = Window.partitionBy("icao", "_day").orderBy("fetched_at")
-    within = times.select(
-        "icao",
-        F.lag("fetched_at").over(inside).alias("gap_start"),
-        F.col("fetched_at").alias("gap_end"),
-    ).where(F.col("gap_start").isNotNull())
-    days = times.groupBy("icao", "_day").agg(
-        F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"),
-    )
-    across_w = Window.partitionBy("icao").orderBy("_day")
-    across = days.select(
-        "icao",
-        F.lag("_last").over(across_w).alias("gap_start"),
-        F.col("_first").alias("gap_end"),
-    ).where(F.col("gap_start").isNotNull())
-    micros = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end"))
+    slots = station_observations(reports).where(F.col("fetched_at").isNotNull()).groupBy(
+        "icao", time_slot(F.col("fetched_at"), minutes).alias("_slot"),
+    ).agg(F.min("fetched_at").alias("gap_end"), F.max("fetched_at").alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy("icao").orderBy("_slot"))
+    micros = wall_micros(F.col("gap_end")) - wall_micros(F.col("gap_start"))
     return (
-        within.unionByName(across)
-        .where(micros > F.lit(minutes * 60_000_000))
-        .select("icao", "gap_start", "gap_end", F.floor(micros / F.lit(60_000_000)).cast("long").alias("gap_minutes"))
+        slots.select("icao", before.alias("gap_start"), "gap_end")
+        .where(micros > minutes * 60_000_000)
+        .select("icao", "gap_start", "gap_end", F.floor(micros / 60_000_000).cast("long").alias("gap_minutes"))
     )
 
 
@@ -175,25 +161,25 @@ OBSERVATION_SQL_COLUMNS = f"""
 
 DECODED_OBSERVATIONS_SQL = f"SELECT report_id, {OBSERVATION_SQL_COLUMNS} FROM weather_reports"
 
-_STATION_OBS = f"""(SELECT * FROM (SELECT report_id, fetched_at, {OBSERVATION_SQL_COLUMNS}
+STATION_OBSERVATIONS_SQL = f"""(SELECT * FROM (SELECT report_id, fetched_at, {OBSERVATION_SQL_COLUMNS}
   FROM (SELECT DISTINCT ON (report_id) * FROM weather_reports)) WHERE icao IS NOT NULL)"""
 
 LATEST_OBSERVATION_SQL = f"""
 SELECT icao, report_id, fetched_at, temp, dew, wind_dir, wind_speed, wind_gust, vis, pressure_hpa, raw_metar
 FROM (SELECT *, row_number() OVER (PARTITION BY icao ORDER BY fetched_at DESC, report_id DESC) AS rn
-      FROM {_STATION_OBS}) WHERE rn = 1
+      FROM {STATION_OBSERVATIONS_SQL}) WHERE rn = 1
 """
 
 OBSERVATION_STATION_STATS_SQL = f"""
 SELECT icao, count(*) AS reports, min(temp) AS min_temp, max(temp) AS max_temp, avg(temp) AS avg_temp,
        max(wind_speed) AS max_wind_speed, max(wind_gust) AS max_gust, avg(humidity) AS avg_humidity
-FROM {_STATION_OBS} GROUP BY icao
+FROM {STATION_OBSERVATIONS_SQL} GROUP BY icao
 """
 
 PHENOMENA_FREQUENCY_SQL = f"""
 SELECT icao, phenomenon, count(*) AS hits, count(DISTINCT report_id) AS reports
 FROM (SELECT icao, report_id, unnest(string_split(wx_phenomena, ', ')) AS phenomenon
-      FROM {_STATION_OBS} WHERE wx_phenomena IS NOT NULL)
+      FROM {STATION_OBSERVATIONS_SQL} WHERE wx_phenomena IS NOT NULL)
 GROUP BY ALL
 """
 
@@ -208,6 +194,6 @@ OBSERVATION_GAPS_SQL = f"""
 SELECT icao, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) // 60000000 AS gap_minutes
 FROM (SELECT icao, lag(fetched_at) OVER (PARTITION BY icao ORDER BY fetched_at) AS gap_start,
              fetched_at AS gap_end
-      FROM (SELECT DISTINCT icao, fetched_at FROM {_STATION_OBS}))
+      FROM (SELECT DISTINCT icao, fetched_at FROM {STATION_OBSERVATIONS_SQL}))
 WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 10800000000
 """

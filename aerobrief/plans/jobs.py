@@ -5,23 +5,31 @@ Each job takes a SparkSession and ``root``, the folder holding one
 weather_reports, notice_snapshots, notice_store, summary_results,
 requests), and returns a DataFrame. Jobs that must write first (exports,
 store versions, the request log) write to a new folder under the shared
-``spark.checkpoint.dir`` and return what they read back.
+``spark.checkpoint.dir`` and return what they read back. Jobs that also count
+or set aside rows log the counts, and take ``out``, the folder for those rows.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerobrief import schemas
 from aerobrief.functions.text import normalise_code
-from aerobrief.operators import briefings, enrich, notices, payloads, reports, requests, weather
+from aerobrief.operators import (
+    briefings, enrich, follow_up, notices, payloads, reports, requests, weather, weather_archive,
+)
 from aerobrief.session import fresh_dir, saved
 from aerobrief.sinks import csv as csv_sink
+from aerobrief.sinks import files
 from aerobrief.sinks import store as store_sink
-from aerobrief.sources import tables
+from aerobrief.sources import landed, tables
 from aerobrief.streaming import jobs as streams
 
+log = logging.getLogger(__name__)
+
 # The instant at which notice status is reported by the status job.
 STATUS_INSTANT = "2024-07-01 00:00:00"
 # Local time offset of the briefings, in hours (Iran Standard Time, no DST).
@@ -68,12 +76,14 @@ def collection_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 # Filters ---------------------------------------------------------------
 
-def usable_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return payloads.usable_payloads(_read(spark, root, "payloads"), Observation("payload_rejects"))
+def usable_payloads(spark: SparkSession, root: str, rejects: Observation | None = None) -> DataFrame:
+    """Usable responses. ``rejects`` holds the number of others by reason once the result was computed."""
+    return payloads.usable_payloads(_read(spark, root, "payloads"), rejects or Observation())
 
 
-def pending_summaries(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.pending_summaries(_store(spark, root), Observation("pending_summaries"))
+def pending_summaries(spark: SparkSession, root: str, pending: Observation | None = None) -> DataFrame:
+    """Notices without a summary. ``pending`` holds their number once the result was computed."""
+    return enrich.pending_summaries(_store(spark, root), pending or Observation())
 
 
 def station_notices(spark: SparkSession, root: str) -> DataFrame:
@@ -179,6 +189,14 @@ def apply_summaries(spark: SparkSession, root: str) -> DataFrame:
     return store_sink.read_store(spark, target)
 
 
+def reuse_known_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Fill pending summaries from notices with the same text and publish the new store."""
+    filled, target = Observation(), fresh_dir(spark, "notice-store")
+    store_sink.publish_store(enrich.reuse_known_summaries(_store(spark, root), filled), target)
+    log.info("filled %d pending summaries from known ones", filled.get["filled"])
+    return store_sink.read_store(spark, target)
+
+
 def pending_texts(spark: SparkSession, root: str) -> DataFrame:
     return enrich.pending_texts(_store(spark, root))
 
@@ -237,11 +255,28 @@ def stations_without_notices(spark: SparkSession, root: str) -> DataFrame:
     return reports.stations_without_notices(tables.read_airports(spark, root), _store(spark, root))
 
 
-def quarantine_bad_notices(spark: SparkSession, root: str) -> DataFrame:
-    """Label snapshot rows; write the quarantined ones to their own table."""
-    labelled = reports.quarantine_bad_notices(_read(spark, root, "notice_snapshots"))
-    labelled.where(F.col("reason").isNotNull()).write.parquet(fresh_dir(spark, "notice-quarantine"))
-    return labelled
+def quarantine_bad_notices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Label snapshot rows, and write them whole to ``<out>/quarantined=false`` and ``=true``."""
+    out = out or fresh_dir(spark, "checked-notices")
+    checked = reports.quarantine_reason(_read(spark, root, "notice_snapshots"))
+    checked.withColumn("quarantined", F.col("reason").isNotNull()).write.partitionBy("quarantined").parquet(out)
+    return reports.quarantine_labels(spark.read.parquet(out))
+
+
+def withdrawn_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Stored notices that the providers' current pages no longer list."""
+    decoded = notices.decode_notices(_notice_records(spark, root), carry=("provider", "fetched_at"))
+    return follow_up.withdrawn_notices(_read(spark, root, "payloads"), decoded, _store(spark, root))
+
+
+def replacement_chains(spark: SparkSession, root: str) -> DataFrame:
+    """The last notice of every chain of replacements, and which replaced ones are still stored."""
+    return follow_up.replacement_chains(notice_replacements(spark, root), _store(spark, root))
+
+
+def outdated_user_briefings(spark: SparkSession, root: str) -> DataFrame:
+    """Users whose last notice briefing for a station misses notices added or revised since."""
+    return follow_up.outdated_user_briefings(_read(spark, root, "requests"), _read(spark, root, "notice_snapshots"))
 
 
 def airport_list_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -263,21 +298,23 @@ def payload_decode_yield(spark: SparkSession, root: str) -> DataFrame:
     return reports.payload_decode_yield(payloads.usable_payloads(p), decoded, list(payloads.NOTICE_PROVIDERS))
 
 
-def ingest_feed(spark: SparkSession, root: str, provider: str) -> DataFrame:
-    """Extract and decode one notice provider's pages into its snapshot CSV."""
-    p = tables.read_table(spark, root, "payloads")
-    rejects = Observation(f"{provider}_rejects")
-    usable = payloads.usable_payloads(p.where(F.col("provider") == provider), rejects)
-    if provider == payloads.NOTICE_TABLE:
-        records = payloads.extract_table_records(usable)
-    else:
-        records = payloads.extract_section_records(usable)
-    decoded = notices.decode_notices(records, carry=("fetched_at",))
-    staged = fresh_dir(spark, f"{provider}-decoded")
-    decoded.write.parquet(staged)
-    snapshot = spark.read.parquet(staged)
-    csv_sink.export_notices(snapshot.select(*schemas.NOTICE_COLUMNS), fresh_dir(spark, f"{provider}-snapshot"))
-    return snapshot.select("payload_id", "pos", "fetched_at", *schemas.NOTICE_COLUMNS)
+def ingest_feed(spark: SparkSession, root: str, provider: str, out: str | None = None) -> DataFrame:
+    """Extract and decode one notice provider's pages into its snapshot CSV at ``out``.
+
+    The rows returned are the CSV's, next to the page and place they came from.
+    """
+    out = out or fresh_dir(spark, f"{provider}-snapshot")
+    rejects = Observation()
+    usable = payloads.usable_payloads(_read(spark, root, "payloads").where(F.col("provider") == provider), rejects)
+    extract = payloads.extract_table_records if provider == payloads.NOTICE_TABLE else payloads.extract_section_records
+    decoded = saved(notices.decode_notices(extract(usable), carry=("fetched_at",)), f"{provider}-decoded")
+    log.info("%s: rejected responses %s", provider, rejects.get)
+    csv_sink.export_notices(decoded, out)
+    # Rows with equal cells are interchangeable, so each one is found by its cells.
+    cells = F.xxhash64(*[F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("\0")) for c in schemas.NOTICE_COLUMNS])
+    places = decoded.select("payload_id", "pos", "fetched_at", cells.alias("_cells"))
+    written = csv_sink.read_notice_csv(spark, out).withColumn("_cells", cells).dropDuplicates(["_cells"])
+    return places.join(written, "_cells", "left").drop("_cells")
 
 
 def ingest_table_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -332,6 +369,19 @@ def decode_weather_reports(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+def build_weather_archive(spark: SparkSession, root: str) -> DataFrame:
+    """One observation per station and time from the report archive and all collected responses."""
+    p = _read(spark, root, "payloads")
+    lines = [_read(spark, root, "weather_reports"), payloads.extract_last_line(p), payloads.extract_json_reports(p)]
+    first, *others = [x.select("raw", "fetched_at") for x in lines]
+    return weather_archive.weather_archive(first.unionByName(others[0]).unionByName(others[1]))
+
+
+def replay_weather_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Every weather request with the newest report known when it came in."""
+    return weather_archive.weather_answers(_read(spark, root, "requests"), _read(spark, root, "weather_reports"))
+
+
 # Requests ------------------------------------------------------------------------
 
 def dedupe_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -420,6 +470,29 @@ def weather_briefings(spark: SparkSession, root: str) -> DataFrame:
     return _weather_briefings(spark, root, tables.read_airports(spark, root))
 
 
+def station_combined_briefing(spark: SparkSession, root: str) -> DataFrame:
+    """Per station: its newest observation and the notices active at that time, as one text."""
+    newest = saved(latest_observation_per_station(spark, root), "latest-observations")
+    return briefings.combined_briefings(newest, _store(spark, root), tables.read_airports(spark, root), LOCAL_OFFSET_HOURS)
+
+
+def refresh_briefings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The daily cycle: decode pages, merge them into the store, fill in finished
+    summaries, publish the result under ``store`` and build all briefing parts.
+
+    The new version becomes current only once it is complete, so a failed run
+    leaves the one before it in place.
+    """
+    store = store or fresh_dir(spark, "notice-store")
+    rejects = Observation()
+    usable = payloads.usable_payloads(_read(spark, root, "payloads"), rejects)
+    decoded = notices.decode_notices(payloads.extract_notice_records(usable), carry=("provider",))
+    merged = notices.merge_notices(_store(spark, root), records=decoded)
+    store_sink.publish_store(enrich.apply_summaries(merged, _read(spark, root, "summary_results")), store)
+    log.info("rejected responses %s", rejects.get)
+    return briefings.chunk_briefings(store_sink.read_store(spark, store), tables.read_airports(spark, root), LOCAL_OFFSET_HOURS)
+
+
 def answer_requests(spark: SparkSession, root: str) -> DataFrame:
     airports = tables.read_airports(spark, root)
     validated = requests.validate_requests(_read(spark, root, "requests"))
@@ -444,6 +517,32 @@ def serve_briefing_requests(spark: SparkSession, root: str) -> DataFrame:
     return answers
 
 
+# Files made elsewhere ------------------------------------------------------------
+
+def import_reference_lists(spark: SparkSession, airport_csv: str, glossary_csv: str) -> DataFrame:
+    """The airport list and the glossary, read from CSV files, as one table of entries."""
+    airports = tables.read_airport_csv(spark, airport_csv).select(F.lit("airports").alias("list"), F.col("icao").alias("entry"),
+                                                                  F.col("name").alias("value"))
+    return airports.union(tables.read_glossary_csv(spark, glossary_csv).select(F.lit("glossary"), "term", "expansion"))
+
+
+def merge_notice_files(spark: SparkSession, store_csv: str, sections_csv: str, table_csv: str, out: str) -> DataFrame:
+    """Merge both feeds' CSV snapshots into the CSV store, and write the new store to ``out``.
+
+    A missing store counts as empty; a missing snapshot fails.
+    """
+    store = csv_sink.read_notice_files(spark, store_csv) if files.exists(spark, store_csv) else None
+    feeds = [csv_sink.read_notice_files(spark, path).withColumn("feed", F.lit(feed))
+             for feed, path in (("sections", sections_csv), ("table", table_csv))]
+    csv_sink.export_notices(notices.merge_notices(store, feeds[0].unionByName(feeds[1])), out)
+    return csv_sink.read_notice_csv(spark, out)
+
+
+def ingest_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all response files below ``folder`` into one saved table."""
+    return saved(landed.read_landed_responses(spark, folder), "landed-responses")
+
+
 # Flagship ------------------------------------------------------------------------
 
 def merged_notices_by_airport(spark: SparkSession, root: str) -> DataFrame:

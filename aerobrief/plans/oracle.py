@@ -4,7 +4,9 @@ Each statement lives beside the operator it describes and reads the input
 tables registered as views under their own names.
 """
 
-from aerobrief.operators import briefings, enrich, notices, payloads, reports, requests, weather
+from aerobrief.operators import (
+    briefings, enrich, follow_up, notices, payloads, reports, requests, weather, weather_archive,
+)
 from aerobrief.sources import tables
 
 ORACLE_SQL: dict[str, str] = {
@@ -57,4 +59,12 @@ ORACLE_SQL: dict[str, str] = {
     "pending_summaries": enrich.PENDING_SUMMARIES_SQL,
     "pending_texts": enrich.PENDING_TEXTS_SQL,
     "apply_summaries": enrich.APPLIED_SUMMARIES_SQL,
+    "reuse_known_summaries": enrich.REUSED_SUMMARIES_SQL,
+    "glossary_term_hits": enrich.GLOSSARY_TERM_HITS_SQL,
+    "outdated_user_briefings": follow_up.OUTDATED_USER_BRIEFINGS_SQL,
+    "replay_weather_answers": weather_archive.WEATHER_ANSWERS_SQL,
+    "build_weather_archive": weather_archive.weather_archive_sql(payloads.REPORT_LINES_SQL),
+    "decode_weather_reports": f"SELECT payload_id, {weather.OBSERVATION_SQL_COLUMNS} FROM ({payloads.LAST_LINES_SQL})",
+    "station_notices": requests.STATION_NOTICES_SQL,
+    "read_payloads": "SELECT * FROM payloads",
 }

@@ -7,7 +7,7 @@ root folder, one ``<name>.parquet`` per table; the readers take that root
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerobrief import schemas
@@ -130,6 +130,35 @@ def read_glossary(spark: SparkSession, root: str) -> DataFrame:
     return glossary_terms(with_file_order(read_table(spark, root, "glossary", missing_ok=True)))
 
 
+def _listed_csv(spark: SparkSession) -> DataFrameReader:
+    """A reader for lists that people keep by hand: rows may lack cells."""
+    return spark.read.options(header="true", encoding="UTF-8", quote='"', escape='"', multiLine="true", mode="PERMISSIVE",
+                              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+
+
+def read_airport_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``read_airports`` from a CSV file, read by position: code, then name.
+
+    The first line is skipped whatever it says. A missing file gives an empty list.
+    """
+    if not files.exists(spark, path):
+        return airports(with_file_order(spark.createDataFrame([], schemas.STATIONS)))
+    return airports(with_file_order(_listed_csv(spark).schema(schemas.STATIONS).csv(path)))
+
+
+def read_glossary_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``read_glossary`` from a CSV file with the columns ``English`` and ``Farsi``, in any order.
+
+    Cells aren't trimmed, and an empty one is ''. A missing file, or one without
+    both columns, gives an empty list.
+    """
+    rows = _listed_csv(spark).csv(path) if files.exists(spark, path) else None
+    if rows is None or not {"English", "Farsi"} <= set(rows.columns):
+        return glossary_terms(with_file_order(spark.createDataFrame([], schemas.GLOSSARY)))
+    cell = lambda name: F.coalesce(F.col(name), F.lit(""))
+    return glossary_terms(with_file_order(rows.select(cell("English").alias("term"), cell("Farsi").alias("expansion"))))
+
+
 def normalise_notices(df: DataFrame) -> DataFrame:
     """Normalise codes and read '' as null in every notice field.
 
