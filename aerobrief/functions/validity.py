@@ -57,8 +57,8 @@ def with_validity_end(df: DataFrame, source: str, out: str, offset_hours: float
     Saturday) and the Persian label; fields that do not apply are null and
     ``estimated`` is false unless an ``EST`` suffix was read.
 
-    Parsing: the value is upper-cased; ``N/A`` and ``PERM`` are kept as
-    such. A value containing a space is split once at whitespace; the
+    Parsing: exactly ``N/A`` is kept as such. Anything else is upper-cased,
+    and ``PERM`` is permanent. A value containing a space is split once at whitespace; the
     suffix ``EST`` marks an estimated time, other suffixes are ignored, and
     a space with nothing after it makes the value invalid. The rest must be
     ``YYMMDDhhmm`` or ``YYMMDDhhmmss`` in ASCII digits forming a real date
@@ -90,7 +90,7 @@ def with_validity_end(df: DataFrame, source: str, out: str, offset_hours: float
     df = df.withColumn(
         t("kind"),
         F.when(up.isNull(), F.lit("invalid"))
-        .when(up == NOT_AVAILABLE, F.lit("na"))
+        .when(F.col(source) == NOT_AVAILABLE, F.lit("na"))
         .when(up == "PERM", F.lit("permanent"))
         .when(F.col(t("ts")).isNotNull(), F.lit("ok"))
         .otherwise(F.lit("invalid")),
@@ -186,7 +186,7 @@ def sql_validity_end(expr: str) -> tuple[str, str]:
         f"CASE WHEN length({date_part}) = 12 THEN substr({date_part}, 11, 2) ELSE '00' END, '%Y%m%d%H%M%S') END"
     )
     kind = (
-        f"CASE WHEN {up} IS NULL THEN 'invalid' WHEN {up} = 'N/A' THEN 'na' WHEN {up} = 'PERM' THEN 'permanent' "
+        f"CASE WHEN {up} IS NULL THEN 'invalid' WHEN {expr} = 'N/A' THEN 'na' WHEN {up} = 'PERM' THEN 'permanent' "
         f"WHEN ({ts}) IS NOT NULL THEN 'ok' ELSE 'invalid' END"
     )
     return kind, f"CAST(({ts}) AS TIMESTAMP)"

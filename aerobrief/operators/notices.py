@@ -90,15 +90,15 @@ def merge_order() -> list[Column]:
     ]
 
 
-def best_per_key(ranked: DataFrame) -> DataFrame:
-    """Keep the best row per (icao, notam_no) under the merge order.
+def best_per_key(ranked: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    """Keep the best row per (icao, notam_no) under the merge order, or ``order``.
 
     Input must already be normalised and carry ``origin_rank``. A null
     notice number is one key per station. Planned as a top-1 window, which
     Spark limits per partition before the shuffle, so repeated copies of a
     notice collapse map-side.
     """
-    window = Window.partitionBy(*KEY).orderBy(*merge_order())
+    window = Window.partitionBy(*KEY).orderBy(*(order or merge_order()))
     return (
         ranked.withColumn("_rank", F.row_number().over(window))
         .where(F.col("_rank") == 1)
@@ -128,6 +128,21 @@ def merge_notices(store: DataFrame | None, snapshots: DataFrame | None = None,
     return best_per_key(union_feeds(*parts))
 
 
+def replay_merges(store: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The store after merging the snapshots into it one fetch time after another.
+
+    What an earlier merge kept wins later ties, so equal summaries are decided by
+    the store, then by the earliest fetch, then by the merge order. One pass under
+    that order gives the final store, whatever the number of fetch times.
+    """
+    stored = store_rows(normalise_notices(store.select(*NOTICE_COLUMNS)))
+    fetched = normalise_notices(snapshots.select("feed", "fetched_at", *NOTICE_COLUMNS)).select(
+        *NOTICE_COLUMNS, _origin(F.col("feed"), FEED_ORIGIN), "fetched_at")
+    best_summary, *ties = merge_order()
+    from_store = F.coalesce(F.col("origin_rank") == ORIGIN_STORE, F.lit(False))
+    return best_per_key(union_feeds(stored, fetched), [best_summary, from_store.desc(), F.col("fetched_at").asc_nulls_last(), *ties])
+
+
 def deduplicate_notices(snapshots: DataFrame) -> DataFrame:
     """Best copy per (icao, notam_no) among feed snapshots alone."""
     return merge_notices(None, snapshots)
@@ -236,9 +251,9 @@ def notice_status_at(store: DataFrame, instant: str) -> DataFrame:
 _REST = ["q_code", "valid_from", "valid_to", "schedule", "text", "lower_limit", "upper_limit", "created_time"]
 
 
-def _sql_normalised(table: str, rank: str) -> str:
+def _sql_normalised(table: str, rank: str, more: str = "") -> str:
     cols = ", ".join(f"nullif({c}, '') AS {c}" for c in NOTICE_COLUMNS if c != "icao")
-    return f"SELECT nullif({sql_code('icao')}, '') AS icao, {cols}, {rank} AS origin_rank FROM {table}"
+    return f"SELECT nullif({sql_code('icao')}, '') AS icao, {cols}, {rank} AS origin_rank{more} FROM {table}"
 
 
 _SQL_MERGE_ORDER = ", ".join(
@@ -254,6 +269,15 @@ SELECT {_COLS} FROM (
 ) WHERE rn = 1
 """
 
+REPLAYED_STORE_SQL = f"""
+SELECT {_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY icao, notam_no ORDER BY summary DESC NULLS LAST,
+                               fetched_at NULLS FIRST, {_SQL_MERGE_ORDER}) AS rn
+  FROM ({_sql_normalised("notice_store", "0", ", NULL AS fetched_at")}
+        UNION ALL {_sql_normalised("notice_snapshots", _SQL_FEED_RANK, ", fetched_at")})
+) WHERE rn = 1
+"""
+
 DEDUPLICATED_SNAPSHOTS_SQL = f"""
 SELECT {_COLS} FROM (
   SELECT *, row_number() OVER (PARTITION BY icao, notam_no ORDER BY {_SQL_MERGE_ORDER}) AS rn

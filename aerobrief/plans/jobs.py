@@ -150,13 +150,8 @@ def merge_notice_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_merge_history(spark: SparkSession, root: str) -> DataFrame:
-    """Fold every snapshot into the store in fetch order.
-
-    The merge keeps the maximum per key under one total order, so folding
-    the snapshots one fetch time at a time equals folding them all at once;
-    the job runs that single fold.
-    """
-    return _merged(spark, root)
+    """Rebuild the store by merging every snapshot into it in fetch order."""
+    return notices.replay_merges(_store(spark, root), _read(spark, root, "notice_snapshots"))
 
 
 def notice_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ ORACLE_SQL: dict[str, str] = {
     "union_feeds": notices.UNION_FEEDS_SQL,
     "deduplicate_notices": notices.DEDUPLICATED_SNAPSHOTS_SQL,
     "merge_notice_store": notices.MERGED_STORE_SQL,
-    "replay_merge_history": notices.MERGED_STORE_SQL,
+    "replay_merge_history": notices.REPLAYED_STORE_SQL,
     "publish_store": notices.MERGED_STORE_SQL,
     "export_notices": notices.MERGED_STORE_SQL,
     "order_notices": notices.ORDERED_STORE_SQL,

@@ -1,7 +1,9 @@
 from pyspark.sql import functions as F
 
-from aerobrief.operators.notices import merge_notices, order_notices
+from aerobrief.operators.notices import merge_notices, order_notices, replay_merges
 from aerobrief.schemas import NOTICE_COLUMNS
+from aerobrief.session import saved
+from aerobrief.sources import tables
 
 STORE_COLS = "icao string, notam_no string, text string, summary string"
 
@@ -71,3 +73,15 @@ def test_order_is_a_dense_sequence(spark):
     keys = [((r["summary"] or ""), r["icao"], r["notam_no"]) for r in by_seq]
     for a, b in zip(keys, keys[1:]):
         assert a[0] > b[0] or (a[0] == b[0] and (a[1], a[2]) <= (b[1], b[2]))
+
+
+def test_replay_equals_merging_one_fetch_time_after_another(spark, sf0001):
+    store = tables.read_table(spark, sf0001, "notice_store")
+    # Two numbers only, so that most rows compete, in five fetch times.
+    snapshots = tables.read_table(spark, sf0001, "notice_snapshots").withColumn(
+        "notam_no", F.concat(F.lit("N"), F.length("text") % 2)).withColumn("fetched_at", F.date_trunc("quarter", "fetched_at").cast("timestamp_ntz"))
+    kept = store
+    for (at,) in sorted(snapshots.select("fetched_at").distinct().collect()):
+        kept = saved(merge_notices(kept, snapshots.where(F.col("fetched_at") == F.lit(at))), "replayed")
+    got = replay_merges(store, snapshots)
+    assert sorted(map(str, got.collect())) == sorted(map(str, kept.collect()))

@@ -15,7 +15,7 @@ CASES = [
     ("4912312359", datetime.datetime(2050, 1, 1, 3, 29), (1428, 10, 12), 0),
 ]
 INVALID = ["", "2302291200", "2412122400", "241212123560", "2412120830.0", "2501151200EST",
-           "2412120830 ", None]
+           "2412120830 ", "n/a", None]
 
 
 def _localize(spark, values):
