@@ -11,8 +11,13 @@ pieces. Lengths and substrings are in Unicode code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerobrief.functions.text import has_text, normalise_code, sql_code, strip_ws
 from aerobrief.operators.notices import MERGED_STORE_SQL, NOTICE_COLUMNS, validity_bounds, validity_status
@@ -125,26 +130,20 @@ def running_sums(df: DataFrame, group: str | list[str], order: list[Column],
     ``keep`` are saved and returned (default: all). Returns the rows and a
     per-group table ``(group..., _rows, _sum_<v>...)``. Values must not be
     negative. Computed without putting a group in one task: rows are
-    range-partitioned by (group, order), so each partition holds a
-    contiguous slice of the order; a window per (partition, group) gives
-    running totals inside each slice, and is saved once to the shared
-    folder. A small table with one row per (partition, group) then carries
+    range-partitioned by (group, order), their only shuffle, so each partition
+    holds a contiguous slice of the order, and its sorted rows are summed as they
+    pass. A small saved table with one row per (partition, group) then carries
     the totals of earlier slices. Rows tied on the order get exact sums
     where the tied rows' values are zero; otherwise the order must be total.
     """
     groups = [group] if isinstance(group, str) else list(group)
-    ordered = df.repartitionByRange(*[F.col(g) for g in groups], *order).withColumn("_part", F.spark_partition_id())
-    slice_w = Window.partitionBy("_part", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = saved(
-        ordered.select(*([*groups, *values, *keep, "_part"] if keep is not None else ["*"]), *[F.coalesce(F.sum(v).over(slice_w), F.lit(0)).alias(f"_local_{v}") for v in values]),
-        "running-slices",
-    )
+    local = saved(sorted_slices(df, groups, order, values, keep), "running-slices")
     # Values are not negative, so the largest inclusive running total is
     # the slice total.
-    slices = local.groupBy("_part", *groups).agg(
+    slices = saved(local.groupBy("_part", *groups).agg(
         F.count(F.lit(1)).alias("_slice_rows"),
         *[F.max(F.col(f"_local_{v}") + F.col(v)).alias(f"_slice_{v}") for v in values],
-    )
+    ), "running-totals")
     carry_w = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carries = lookup(slices.select(
         F.col("_part").alias("_carry_part"), *[F.col(g).alias(f"_carry_key_{i}") for i, g in enumerate(groups)],
@@ -164,6 +163,50 @@ def running_sums(df: DataFrame, group: str | list[str], order: list[Column],
     return rows, totals
 
 
+def sorted_slices(df: DataFrame, groups: list[str], order: list[Column], values: list[str],
+                  keep: list[str] | None = None) -> DataFrame:
+    """The rows range-partitioned and sorted by group and order, with ``_part``, the
+    partition, and ``_local_<v>``, the sum of ``v`` over the group's earlier rows there."""
+    by = [*[F.col(g) for g in groups], *order]
+    ordered = df.repartitionByRange(*by).sortWithinPartitions(*by)
+    if keep is not None:
+        ordered = ordered.select(*groups, *values, *keep)
+    schema = T.StructType([*ordered.schema, *[T.StructField(f"_local_{v}", T.LongType()) for v in values]])
+    return ordered.mapInArrow(sums_so_far(groups, values), schema).withColumn("_part", F.spark_partition_id())
+
+
+def sums_so_far(groups: list[str], values: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Appends to sorted rows, for each of ``values``, its sum over the rows before
+    in the same run of equal ``groups``. Nulls count as 0."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, carried = None, [0] * len(values)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = [batch.column(g) for g in groups]
+            opens = np.zeros(batch.num_rows, bool)
+            for key in keys:
+                codes = key.dictionary_encode(null_encoding="encode").indices.to_numpy()
+                opens[1:] |= codes[1:] != codes[:-1]
+            first, end = [[key[i].as_py() for key in keys] for i in (0, -1)]
+            if first != last:
+                carried = [0] * len(values)
+            starts = np.flatnonzero(opens)
+            run_of = np.cumsum(opens)
+            sums = []
+            for i, name in enumerate(values):
+                value = batch.column(name).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+                before = np.cumsum(value) - value
+                sums.append(before - np.concatenate([[-carried[i]], before[starts]])[run_of])
+                carried[i] = int(sums[-1][-1] + value[-1])
+            last = end
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *[pa.array(x, pa.int64()) for x in sums]],
+                names=[*batch.schema.names, *[f"_local_{v}" for v in values]])
+
+    return run
+
+
 def notice_entries(store: DataFrame, offset_hours: float = 3.5) -> DataFrame:
     """(icao, entry, order columns) for every stored notice, icao normalised."""
     normalised = store.select(
@@ -183,12 +226,13 @@ def notice_pieces(store: DataFrame, airports: DataFrame, offset_hours: float = 3
     entries = notice_entries(store, offset_hours).withColumn("_len", F.length("entry") + 1)
     positioned, totals = running_before(entries, "icao", entry_order(), "_len", keep=["entry"])
     named = attach_airport_names(airports.select("icao").unionByName(totals.select("icao")).distinct(), airports)
-    heads = named.join(totals, "icao", "left").select(
+    heads = saved(named.join(totals, "icao", "left").select(
         "icao",
         F.when(F.col("_rows").isNotNull(), notice_heading(F.col("airport_name"), F.col("icao")))
         .otherwise(no_notices_text(F.col("icao"))).alias("piece"),
-    )
-    head_len = heads.select("icao", F.length("piece").alias("_head"))
+    ), "briefing-headings")
+    # Saved, so its size is known: one short row per station.
+    head_len = lookup(heads.select("icao", F.length("piece").alias("_head")))
     first = F.col("_before") == 0
     body = positioned.join(head_len, "icao").select(
         "icao",

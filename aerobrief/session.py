@@ -9,9 +9,14 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerobrief.sinks import files
+
 # Settings the jobs are tuned for. Bodies of collected pages reach 1 MB, so
 # Arrow batches for the HTML extractors are bounded by bytes as well as rows.
 RECOMMENDED_CONF = {
@@ -64,10 +69,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+# Folders that ``saved`` made since the innermost ``clearing_saved`` block began.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared folder and
     read it back: the lineage is cut, every later use reads the files, and a
-    lost executor costs a re-read rather than a recomputation."""
+    lost executor costs a re-read rather than a recomputation. The folder
+    stays, unless the call is made inside ``clearing_saved``."""
     path = fresh_dir(df.sparkSession, name)
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def clearing_saved(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables that jobs saved inside the block when it ends.
+
+    Results are read from those tables when they are computed, so write them
+    out inside the block. Tables saved by other blocks, threads or runs stay.
+    Don't start a stream in the block that goes on after it.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            files.delete(spark, path)

@@ -36,6 +36,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made, with all it holds; an absent one is no error."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
