@@ -5,8 +5,9 @@
    registers vary less than independent ones; the steps end once every register
    holds a value that later steps can't beat.
 2. Documents with equal sets are represented by the smallest id among them.
-3. Representatives whose signatures agree in a whole band are candidates. At a
-   similarity of 0.85 a pair misses all 25 bands less than once in a million.
+3. Representatives whose signatures agree in a whole band are candidates. There
+   are as many bands as it takes for a pair that is just similar enough to miss
+   all of them less than once in a million.
    Each is tied to the smallest id of its band's bucket, and what hangs together
    is a neighbourhood: linked documents are always in the same one.
 4. Within a neighbourhood all pairs of full sets are compared, as one product of
@@ -22,7 +23,8 @@ kept and get a null component. An empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,8 @@ from aerobrief.session import saved
 
 RUN = 5
 PERCENT = 85
-BANDS, ROWS = 25, 5
+ROWS = 5  # registers of a band
+MISSED = 5e-7  # of the pairs that are just similar enough
 BLOCK_DOCS = 512
 BLOCK_ELEMENTS = 500_000
 CELLS = 1 << 24  # of the matrix that is multiplied at once
@@ -54,7 +57,12 @@ def word_runs(text: bytes | None) -> np.ndarray:
     return np.unique(rolling_hashes(word_hashes(words), length) + np.uint64(RUN - length))
 
 
-def signature(elements: np.ndarray, registers: int = BANDS * ROWS) -> np.ndarray:
+def bands_for(percent: int) -> int:
+    """How many bands it takes to find pairs of this similarity."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** ROWS))
+
+
+def signature(elements: np.ndarray, registers: int) -> np.ndarray:
     """The SuperMinHash signature of a set of 64-bit hashes.
 
     A value holds the step in its upper half and the random number in its lower one.
@@ -80,20 +88,23 @@ def signature(elements: np.ndarray, registers: int = BANDS * ROWS) -> np.ndarray
 
 def band_keys(registers: np.ndarray) -> np.ndarray:
     """One hash for every band of a signature."""
-    rows = registers.reshape(BANDS, ROWS)
-    out = np.arange(BANDS, dtype=np.uint64)
+    rows = registers.reshape(-1, ROWS)
+    out = np.arange(len(rows), dtype=np.uint64)
     for i in range(ROWS):
         out = scrambled(out * np.uint64(31) + rows[:, i])
     return out.view(np.int64)
 
 
-@F.arrow_udf(T.StructType().add("n", T.LongType()).add("key", T.BinaryType()).add("bands", T.ArrayType(T.LongType())))
-def _marks(texts: pa.Array) -> pa.Array:
-    sets = [word_runs(text) for text in utf8(texts)]
-    return pa.StructArray.from_arrays([
-        pa.array([len(s) for s in sets], pa.int64()),
-        pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-        pa.array([band_keys(signature(s)) if len(s) else [] for s in sets], pa.list_(pa.int64()))], names=["n", "key", "bands"])
+def _marks(bands: int):
+    """Each text's number of elements, the key of its set and its band keys."""
+    @F.arrow_udf(T.StructType().add("n", T.LongType()).add("key", T.BinaryType()).add("bands", T.ArrayType(T.LongType())))
+    def run(texts: pa.Array) -> pa.Array:
+        sets = [word_runs(text) for text in utf8(texts)]
+        return pa.StructArray.from_arrays([
+            pa.array([len(s) for s in sets], pa.int64()),
+            pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+            pa.array([band_keys(signature(s, bands * ROWS)) if len(s) else [] for s in sets], pa.list_(pa.int64()))], names=["n", "key", "bands"])
+    return run
 
 
 @F.arrow_udf(T.BinaryType())
@@ -135,23 +146,25 @@ def linked_groups(sets: list[np.ndarray], side: np.ndarray, percent: int = PERCE
     return root
 
 
-def _ties(table: pa.Table) -> pa.Table:
+def _ties(percent: int) -> Callable[[pa.Table], pa.Table]:
     """One tie per linked document of a block pair, to another of its group."""
-    table = table.sort_by("rep")
-    ids = table["rep"].to_numpy()
-    sets = [np.frombuffer(x, np.uint64) for x in table["runs"].to_pylist()]
-    root = linked_groups(sets, table["side"].to_numpy() == 1)
-    tied = root != np.arange(len(root))
-    return pa.table({"a": pa.array(ids[tied], pa.int64()), "b": pa.array(ids[root[tied]], pa.int64())})
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("rep")
+        ids = table["rep"].to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in table["runs"].to_pylist()]
+        root = linked_groups(sets, table["side"].to_numpy() == 1, percent)
+        tied = root != np.arange(len(root))
+        return pa.table({"a": pa.array(ids[tied], pa.int64()), "b": pa.array(ids[root[tied]], pa.int64())})
+    return run
 
 
-def _block_pairs(members: DataFrame) -> DataFrame:
+def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Add ``pairs``: the block pairs in which a representative is compared.
 
-    Sets can only be linked if one has at least 85 percent of the other's size, so
+    Sets can only be linked if one has at least ``percent`` of the other's size, so
     blocks are made within size classes, and only equal or adjacent classes meet.
     """
-    level = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT))).cast("int")
+    level = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
     members = members.withColumn("level", level)
     blocks = F.ceil(F.greatest(F.sum("n") / BLOCK_ELEMENTS, F.count("*") / BLOCK_DOCS)).cast("int")
     levels = members.groupBy("neighbourhood", "level").agg(blocks.alias("blocks"), F.sum("n").alias("n"), F.count("*").alias("docs"))
@@ -173,11 +186,14 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     return members.join(plans, "neighbourhood").select("rep", "neighbourhood", F.when(F.col("small"), whole).otherwise(pairs).alias("pairs"))
 
 
-def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:
     """Per document: ``n_shingles``, the size of its set, ``component_id``, the
-    smallest id of its group, and ``kept``, whether it is that document."""
+    smallest id of its group, and ``kept``, whether it is that document.
+
+    Documents are linked if their sets share ``percent`` of their union or more.
+    """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    marks = saved(docs.select("doc_id", _marks("text").alias("m")).select("doc_id", "m.*"), "signatures")
+    marks = saved(docs.select("doc_id", _marks(bands_for(percent))("text").alias("m")).select("doc_id", "m.*"), "signatures")
     reps = saved(
         marks.where("n > 0 and doc_id is not null").groupBy("key")
         .agg(F.min("doc_id").alias("rep"), F.any_value("n").alias("n"), F.any_value("bands").alias("bands")), "representatives")
@@ -185,14 +201,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     buckets = bands.groupBy("band").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first != last")
     near = connected_components(bands.join(buckets, "band").select("rep", "first"))
     members = reps.select("rep", "n").join(near.select(F.col("node").alias("rep"), F.col("component").alias("neighbourhood")), "rep")
-    pairs = _block_pairs(members)
+    pairs = _block_pairs(members, percent)
     compared = (
         docs.join(pairs, docs["doc_id"] == pairs["rep"])
         .select("rep", "neighbourhood", "pairs", _runs("text").alias("runs"))
         .select("rep", "neighbourhood", "runs", F.explode("pairs").alias("pair"))
         .select("rep", "neighbourhood", "runs", "pair.*")
     )
-    ties = compared.groupBy("neighbourhood", "low", "i", "high", "j").applyInArrow(_ties, "a long, b long")
+    ties = compared.groupBy("neighbourhood", "low", "i", "high", "j").applyInArrow(_ties(percent), "a long, b long")
     groups = connected_components(ties)
     found = reps.join(groups, reps["rep"] == groups["node"], "left").select("key", F.coalesce("component", "rep").alias("component"))
     return marks.join(found, "key", "left").select(
@@ -201,7 +217,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:
     """One document of each group, with all its columns."""
-    dropped = near_duplicate_groups(docs, id_column, text_column).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    dropped = near_duplicate_groups(docs, id_column, text_column, percent).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
     return docs.join(dropped, docs[id_column] == dropped["_dropped"], "left_anti")

@@ -73,7 +73,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group documents whose sets of five-word runs overlap by 85 percent or more."""
-    return near_duplicate_groups(_table(spark, root, "documents"))
+    return near_duplicate_groups(_table(spark, root, "documents"), percent=85)
 
 
 def secrets(spark: SparkSession, root: str) -> DataFrame:

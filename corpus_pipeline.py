@@ -26,8 +26,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group whose sets of five-word runs overlap by 80 percent or more."""
+    return drop_near_duplicates(docs, percent=80)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

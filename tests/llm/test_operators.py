@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aerobrief.llm import language, mixing, near_duplicates, packing, quality, repetition, secret_scan, sharding, token_files, top_scores
 from aerobrief.session import fresh_dir
 
@@ -69,6 +70,20 @@ def test_blocks_lose_no_links(spark, monkeypatch):
     assert [r["component_id"] for r in got] == root.tolist() and len(set(root.tolist())) < 40
 
 
+def test_corpus_keeps_no_copies_of_four_fifths(spark):
+    words = _words(7, 204).split()
+    # One other word changes five of 200 runs on either side; four make 180 of 220 shared, which is 0.82.
+    edited = [f"other{i}" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words), *[None] * 9), (2, " ".join(edited), *[None] * 9)], SCHEMA)
+    assert near_duplicates.drop_near_duplicates(docs, percent=85).count() == 2
+    assert [r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()] == [1]
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_bands_find_pairs_at_the_limit(percent):
+    assert (1 - (percent / 100) ** near_duplicates.ROWS) ** near_duplicates.bands_for(percent) < 1e-6
+
+
 def test_repetition(docs, nothing):
     got = {r["doc_id"]: r for r in repetition.repetition_report(docs).collect()}
     assert [i for i, r in sorted(got.items(), key=lambda x: x[0] or 0) if r["kept"]] == [None, 1, 2, 3, 4, 10]
