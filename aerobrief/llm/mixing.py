@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerobrief.session import saved
+from aerobrief.session import numbered, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -112,11 +112,11 @@ def _rounded(items: Column, most: int) -> Column:
     return F.aggregate(items, start, step, lambda a: a["copies"])
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MAX_COPIES, id_column: str = "doc_id",
-                text_column: str = "text", source_column: str = "source") -> DataFrame:
-    """Per document: its size in words, its source's size and target, and the
-    ``copies`` that the mix takes of it, 0 to ``most``."""
+def _planned(docs: DataFrame, row: Column, weights: tuple[float, ...] = WEIGHTS, most: int = MAX_COPIES, id_column: str = "doc_id",
+             text_column: str = "text", source_column: str = "source") -> DataFrame:
+    """What ``mix_sources`` returns, and ``row``."""
     rows = saved(docs.select(
+        row.cast("long").alias("row"),
         F.col(id_column).alias("doc_id"),
         F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.col(source_column).alias("source"),
@@ -127,25 +127,35 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     tilts = _solve_tilts(rows, targets, most)
     per_source = targets.join(tilts, "source_key", "left")
     chunk = F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("n_docs") / ROUNDED_TOGETHER))
-    item = F.struct("size", "doc_id", F.coalesce(_rate(most), F.lit(1.0)).alias("rate"))
+    item = F.struct("size", "doc_id", F.coalesce(_rate(most), F.lit(1.0)).alias("rate"), "row")
     return (
         rows.drop("source").join(per_source, "source_key")
         .groupBy("source_key", "source", "source_size", "target", chunk.alias("chunk"))
         .agg(F.sort_array(F.collect_list(item), asc=False).alias("items"))
         .select("source", "source_size", "target", F.explode(F.arrays_zip("items", _rounded(F.col("items"), most).alias("copies"))).alias("x"))
-        .select("x.items.doc_id", "x.items.size", "source", "source_size", "target", "x.copies")
+        .select("x.items.doc_id", "x.items.size", "source", "source_size", "target", "x.copies", "x.items.row")
     )
 
 
-def apply_mix(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The documents as often as the mix takes them, with all their columns.
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """Per document: its size in words, its source's size and target, and the
+    ``copies`` that the mix takes of it, 0 to ``most``.
+
+    Options are ``weights``, ``most``, ``id_column``, ``text_column`` and ``source_column``.
+    """
+    return _planned(docs, F.lit(None), **options).drop("row")
+
+
+def apply_mix(docs: DataFrame, **options) -> DataFrame:
+    """The documents as often as ``mix_sources`` takes them, with all their columns.
 
-    Rows that repeat an id share the smallest number of copies any of them got.
+    Every row gets the copies planned for it, also where ids are null or repeated.
     """
-    plan = mix_sources(docs, id_column=id_column, **options)
-    copies = plan.groupBy(F.col("doc_id").alias("_mix_id")).agg(F.min("copies").alias("_mix_copies")).where("_mix_copies > 0")
+    rows = numbered(docs, "_mix_row", "mixing-documents")
+    plan = _planned(rows, F.col("_mix_row"), **options).where("copies > 0")
+    copies = plan.select(F.col("row").alias("_mix_row"), F.col("copies").alias("_mix_copies"))
     return (
-        docs.join(copies, docs[id_column].eqNullSafe(copies["_mix_id"]))
-        .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))).alias("_mix_copy"))
+        rows.join(copies, "_mix_row")
+        .select(*[rows[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))).alias("_mix_copy"))
         .drop("_mix_copy")
     )

@@ -123,6 +123,19 @@ def test_mixing(spark, nothing):
     assert mixing.mix_sources(nothing).isEmpty()
 
 
+def test_mixing_rows_without_own_ids(spark):
+    rows = [(None if i % 2 else 7, _words(i, 5 + i % 40), "en", "ab"[i // 300], *[None] * 7) for i in range(400)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    plan = mixing.mix_sources(docs).collect()
+    assert {r["copies"] for r in plan} >= {0, 1, 2}
+    want, got = Counter(), Counter()
+    for r in plan:
+        want[r["source"], r["doc_id"], r["size"]] += r["copies"]
+    for r in mixing.apply_mix(docs).collect():
+        got[r["source"], r["doc_id"], len(r["text"].split())] += 1
+    assert got == +want
+
+
 def test_packing_holds_every_token_once(docs, nothing):
     rows = packing.pack_documents(docs, _tokenizer("word_bpe_49k.json")).collect()
     by_sequence = {}
