@@ -17,8 +17,9 @@
 5. The ties' connected components are the groups.
 
 Texts without words have empty sets and are linked with nothing; null texts
-count as such. Rows that repeat an id share its links. Rows with a null id are
-kept and get a null component. An empty table gives no rows.
+count as such. Where groups are reported, rows that repeat an id share its links,
+and rows with a null id are kept and get a null component; where copies are
+dropped, every row counts by its text. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from pyspark.sql import types as T
 
 from aerobrief.llm.components import connected_components
 from aerobrief.llm.words import rolling_hashes, scrambled, utf8, word_hashes
-from aerobrief.session import saved
+from aerobrief.session import numbered, saved
 
 RUN = 5
 PERCENT = 85
@@ -218,6 +219,18 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:
-    """One document of each group, with all its columns."""
-    dropped = near_duplicate_groups(docs, id_column, text_column, percent).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_column] == dropped["_dropped"], "left_anti")
+    """One document of each group, with all its columns: the one with the smallest
+    id, null ids last. Texts without words are only dropped where id and text repeat."""
+    rows = numbered(docs, "_near_row", "near-documents")
+    groups = near_duplicate_groups(rows, "_near_row", text_column, percent).select(
+        F.col("doc_id").alias("_near_row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group"))
+    text = F.col(text_column)
+    ids = rows.select("_near_row", F.col(id_column).alias("id"), F.when(~text.rlike(r"\S"), text).alias("blank"))
+    alone = F.col("group").isNull()
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_near_row"))
+    kept = (
+        groups.join(ids, "_near_row")
+        .groupBy("group", F.when(alone, F.col("id")).alias("own_id"), F.when(alone, F.col("blank")).alias("own_text"))
+        .agg(first.alias("first")).select("first._near_row")
+    )
+    return rows.join(kept, "_near_row", "left_semi").select(*docs.columns)

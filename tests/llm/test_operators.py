@@ -56,10 +56,18 @@ def test_near_duplicates(docs, nothing, texts):
     assert got[None]["component_id"] is None and got[None]["kept"]
     assert got[1]["n_shingles"] == 196 and got[7]["n_shingles"] == 1 and got[5]["n_shingles"] == got[6]["n_shingles"] == 0
     left = near_duplicates.drop_near_duplicates(docs)
-    assert left.columns == docs.columns and left.count() == docs.count() - 3
+    assert left.columns == docs.columns and left.count() == docs.count() - 5
     assert near_duplicates.near_duplicate_groups(nothing).isEmpty()
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (_words(i, 50) for i in (21, 22, 23))
+    rows = [(5, a), (5, a), (5, b), (3, a), (None, a), (None, c), (None, c), (8, ""), (8, ""), (9, ""), (8, None), (8, None)]
+    docs = spark.createDataFrame([(*r, *[None] * 9) for r in rows], SCHEMA)
+    left = Counter((r["doc_id"], r["text"]) for r in near_duplicates.drop_near_duplicates(docs).collect())
+    assert left == Counter([(3, a), (5, b), (None, c), (8, ""), (9, ""), (8, None)])
+
+
 def test_blocks_lose_no_links(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 4)
     base = _words(2, 150).split()
