@@ -12,7 +12,8 @@ Queries meet every block of vectors, so they are sent to the blocks in blocks of
 their own; both kinds have a bounded size. Vectors that are null or hold null or
 non-finite components take no part. Missing trailing components count as zero.
 Rows that repeat an id are separate candidates, but none answers a query of its
-own id. An empty table gives no rows.
+own id. Queries that repeat both id and vector are asked once; those that repeat
+an id with another vector are ranked apart. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def _segments(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def best_of_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Each query's ``k`` best vectors of the block: query ids, vector ids and scores."""
+    """Each query's ``k`` best vectors of the block: places of queries, vector ids and scores."""
     own = query_ids[:, None] == ids[None, :]
     known = np.zeros((len(queries), len(ids)))
     weight = np.abs(queries).astype(float)
@@ -88,7 +89,7 @@ def best_of_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     at_query, at_vector, scores = at_query[order], at_vector[order], scores[order]
     rank = np.arange(len(order)) - np.searchsorted(at_query, at_query)
     best = rank < k
-    return query_ids[at_query[best]], ids[at_vector[best]], scores[best]
+    return at_query[best], ids[at_vector[best]], scores[best]
 
 
 def _score(k: int):
@@ -98,8 +99,9 @@ def _score(k: int):
                 ids, query_ids = np.frombuffer(x["ids"], np.int64), np.frombuffer(x["query_ids"], np.int64)
                 width = max(x["width"], x["query_width"])
                 wide = lambda data, n, w: np.pad(np.frombuffer(data, np.int64).reshape(n, w), ((0, 0), (0, width - w)))
-                found = best_of_block(ids, wide(x["vectors"], len(ids), x["width"]), query_ids, wide(x["queries"], len(query_ids), x["query_width"]), k)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["query_id", "vec_id", "score"])
+                at, *found = best_of_block(ids, wide(x["vectors"], len(ids), x["width"]), query_ids, wide(x["queries"], len(query_ids), x["query_width"]), k)
+                columns = [np.full(len(at), x["query_block"]), at, query_ids[at], *found]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_block", "at", "query_id", "vec_id", "score"])
     return run
 
 
@@ -112,12 +114,13 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 25
         F.col(id_column).cast("long").alias("id"), F.transform(vector, lambda x: F.floor(x * scale)).alias("v"), is_query.alias("is_query"))
     index = saved(rows.select("id", "v").mapInArrow(_to_blocks(BLOCK_VECTORS), _BLOCK), "vector-index")
     queries = saved(
-        rows.where("is_query").select("id", "v").repartition(F.expr("id div 1000000")).mapInArrow(_to_blocks(BLOCK_QUERIES), _BLOCK)
-        .select(F.col("ids").alias("query_ids"), F.col("width").alias("query_width"), F.col("vectors").alias("queries")), "vector-queries")
+        rows.where("is_query").select("id", "v").distinct().repartition(F.expr("id div 1000000")).mapInArrow(_to_blocks(BLOCK_QUERIES), _BLOCK)
+        .select(F.col("ids").alias("query_ids"), F.col("width").alias("query_width"), F.col("vectors").alias("queries"),
+                F.monotonically_increasing_id().alias("query_block")), "vector-queries")
     # Every query block goes to every group of index blocks, and meets its blocks there one by one.
     groups = max(1, vectors.sparkSession.sparkContext.defaultParallelism)
     asked = queries.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     pairs = index.withColumn("group", (F.abs(F.xxhash64("ids")) % groups).cast("int")).join(asked, "group").drop("group")
-    found = pairs.mapInArrow(_score(k), "query_id long, vec_id long, score long")
-    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = pairs.mapInArrow(_score(k), "query_block long, at long, query_id long, vec_id long, score long")
+    best = F.row_number().over(Window.partitionBy("query_block", "at").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

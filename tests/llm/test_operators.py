@@ -214,6 +214,13 @@ def test_top_scores(spark):
     assert top_scores.top_scores(table.limit(0), F.col("vec_id") % 50 == 0).isEmpty()
 
 
+def test_repeated_queries_get_all_places(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 1.0]), *[(i, [i / 8, -i / 8]) for i in range(1, 8)]]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = Counter((r["rank"], r["vec_id"]) for r in top_scores.top_scores(table, F.col("vec_id") == 0).collect())
+    assert got == Counter([*enumerate([7, 6, 5, 4, 3], 1), *enumerate([1, 2, 3, 4, 5], 1)])
+
+
 def test_quality_of_unseen_texts(spark, nothing):
     good = [(i, _words(i, 80), "en", "s", *[None] * 7) for i in range(200)]
     bad = [(i, " ".join(w + "&&&" for w in _words(i, 80).split()), "en", "s", *[None] * 7) for i in range(200, 300)]
