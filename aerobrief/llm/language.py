@@ -1,8 +1,9 @@
 """Identify the language of texts: the family first, then the language within it.
 
-Words, taken as runs of letters, are described by their parts of one to three. One linear support
-vector machine for every pair of families votes for a family; then one for every
-pair of its languages votes for the language. Languages of one family share most
+Words, taken as runs of letters, are described by their parts of one to four
+characters, which tell short texts apart better than shorter parts alone. One
+linear support vector machine for every pair of families votes for a family; then
+one for every pair of its languages votes for the language. Languages of one family share most
 of their letters, and these models attend only to what tells them apart.
 
 A text's margin is the mean over its words' parts, so each word's share of it is
@@ -51,9 +52,9 @@ def words_of(text: str | None) -> list[str]:
 
 
 def word_parts(word: str) -> np.ndarray:
-    """Places of a word's parts of one to three characters, edges marked."""
+    """Places of a word's parts of one to four characters, edges marked."""
     word = f" {word} "
-    parts = [*word, *map("".join, zip(word, word[1:])), *map("".join, zip(word, word[1:], word[2:]))]
+    parts = [*word, *(word[i:i + n] for n in (2, 3, 4) for i in range(len(word) - n + 1))]
     return np.fromiter(map(_PLACES.__getitem__, parts), np.int64, len(parts))
 
 

@@ -233,6 +233,11 @@ def test_quality_of_unseen_texts(spark, nothing):
     assert {r["score"] for r in quality.score_quality(docs.limit(3), untaught).collect()} == {0.5}
 
 
+def test_words_are_described_by_parts_of_up_to_four():
+    whole = {language._PLACES[part] for part in (" wor", "word", "ord ")}
+    assert whole <= set(language.word_parts("word").tolist()) and len(language.word_parts("word")) == 6 + 5 + 4 + 3
+
+
 def test_languages_of_unseen_texts(spark, nothing):
     letters = {"en": "thewasingo", "de": "derschungi", "fr": "éleauxqion", "es": "ñolasciónu"}
     rows = [(i, _words(i, 40, letters[x]), x, "s", *[None] * 7) for i, x in enumerate([*letters] * 60)]
