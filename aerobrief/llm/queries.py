@@ -7,11 +7,14 @@ Vocabulary files come from the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerobrief.llm.language import identify_language, train_language_model
+from aerobrief.llm.license_scan import license_report
+from aerobrief.llm.manifest import FIELDS, build_manifest, folded_root, leaf_hash, proof_hash
 from aerobrief.llm.mixing import mix_sources
 from aerobrief.llm.near_duplicates import near_duplicate_groups
 from aerobrief.llm.packing import pack_documents
@@ -19,6 +22,7 @@ from aerobrief.llm.quality import score_quality, train_quality_model
 from aerobrief.llm.repetition import repetition_report
 from aerobrief.llm.secret_scan import secret_report
 from aerobrief.llm.sharding import assign_shards
+from aerobrief.llm.token_alignment import align_tokens
 from aerobrief.llm.token_files import read_documents, write_tokens
 from aerobrief.llm.top_scores import top_scores
 from aerobrief.session import fresh_dir
@@ -100,3 +104,25 @@ def shards(spark: SparkSession, root: str) -> DataFrame:
     """Deal every document out to 24 shards of nearly equal bytes."""
     return assign_shards(_table(spark, root, "documents"), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Align every document's tokens in a byte-level and in a sentence-piece vocabulary."""
+    return align_tokens(_table(spark, root, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Build a manifest of all documents and check against it a copy in which a third of the texts lost their capitals."""
+    lower_cased = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    text = F.when(_fold(F.col("doc_id"), 3) == 0, lower_cased).otherwise(F.col("text"))
+    received = leaf_hash([text if c == "text" else F.col(c) for c in FIELDS])
+    proven = build_manifest(_table(spark, root, "documents"), keep={"received": received})
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", proof_hash(F.col("path")).alias("proof_sha256"), folded_root(F.col("received"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Find license statements in every document."""
+    return license_report(_table(spark, root, "documents"))
