@@ -43,6 +43,8 @@ FREQUENT_PAIRS = 1 << 20
 # Links that a task adds up at a time.
 SUMMED_TOGETHER = 1 << 23
 SPACE_MARK = "▁"
+# Stands for text that its ids don't give back; no vocabulary has this id.
+CHANGED = (1 << 32) - 1
 
 
 class ByteTokens:
@@ -57,6 +59,8 @@ class ByteTokens:
         self.bytes = [b""] * (max(vocabulary.values()) + 1)
         for entry, i in vocabulary.items():
             self.bytes[i] = bytes(byte_of[c] for c in entry)
+        if len({x for x in self.bytes if len(x) == 1}) < 256:
+            raise ValueError(f"{path} lacks some bytes, so it can't give every text back")
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self.encoder.encode(text), "<u4")
@@ -88,14 +92,21 @@ class PieceTokens:
         self.runs = re.compile(r" *[^\W\d_]+| *(?:[^\w ]|[\d_])+| +")
         self.known = Memo(self._run, limit=800_000)
 
+    def _checked(self, ids: list[int], text: str) -> np.ndarray:
+        given_back = b"".join(self.bytes[i] for i in ids) == text.encode()
+        return np.array(ids if given_back else [CHANGED], "<u4")
+
     def _run(self, run: str) -> bytes:
         # A line break merges with nothing, and keeps the run apart from the space put before every text.
-        return np.array(self.model.encode("\n" + run)[2:], "<u4").tobytes()
+        return self._checked(self.model.encode("\n" + run)[2:], run).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> np.ndarray | None:
+        """The ids of a text, or None if they don't give the text back."""
         if self.unsure.search(text):
-            return np.array(self.model.encode(text), "<u4")
-        return np.frombuffer(b"".join(map(self.known.__getitem__, self.runs.findall(" " + text))), "<u4")
+            ids = self._checked(self.model.encode(text), " " + text)
+        else:
+            ids = np.frombuffer(b"".join(map(self.known.__getitem__, self.runs.findall(" " + text))), "<u4")
+        return None if CHANGED in ids else ids
 
 
 def places(ends: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -138,9 +149,10 @@ class Aligner:
         """Ids in A and in B, the last place of every group in both, and the places of both tokens of every link."""
         if not text:
             return None
-        a, b, whole = self.a.encode(" " + text), self.b.encode(text), (" " + text).encode()
-        if any(b"".join(map(v.bytes.__getitem__, ids.tolist())) != whole for v, ids in ((self.a, a), (self.b, b))):
+        b = self.b.encode(text)
+        if b is None:
             return None
+        a = self.a.encode(" " + text)
         ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
         if len(a) <= len(b):
             last_a, last_b, link_a, link_b = overlaps(ends_a, ends_b)
