@@ -141,9 +141,9 @@ class Aligner:
     def __init__(self, path_a: str, path_b: str):
         self.a, self.b = ByteTokens(path_a), PieceTokens(path_b)
         self.lengths_a, self.lengths_b = (np.array([len(x) for x in v.bytes]) for v in (self.a, self.b))
-        # How ids are written, followed by a comma or, at the end of a group's side, by its mark.
-        self.written = [f"{i}{mark}".encode() for n, last in ((len(self.a.bytes), "|"), (len(self.b.bytes), ";"))
-                        for i in range(n) for mark in (",", last)]
+        # How ids are written, followed by a comma or, at the end of a group's side, by its mark; filled up with zero bytes.
+        written = [f"{i}{mark}" for n, last in ((len(self.a.bytes), "|"), (len(self.b.bytes), ";")) for i in range(n) for mark in (",", last)]
+        self.written = np.array(written, "S8").view(np.uint64)
 
     def align(self, text: str | None) -> tuple[np.ndarray, ...] | None:
         """Ids in A and in B, the last place of every group in both, and the places of both tokens of every link."""
@@ -170,7 +170,8 @@ class Aligner:
         out = np.empty(len(a) + len(b), np.int64)
         out[np.arange(len(a)) + before_b] = codes_a
         out[np.arange(len(b)) + before_a] = codes_b
-        return b"".join(map(self.written.__getitem__, out.tolist()))[:-1]
+        letters = self.written[out].view(np.uint8)
+        return letters[letters != 0][:-1].tobytes()
 
 
 @lru_cache(maxsize=1)
