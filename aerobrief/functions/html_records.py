@@ -98,7 +98,10 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self.in_text = False
 
+    handle_pi = handle_decl = handle_comment
+
     def unknown_decl(self, data):
+        self.in_text = False
         if data.startswith("CDATA["):
             self.stack[-1].children.append(data[6:])
 

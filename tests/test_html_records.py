@@ -50,3 +50,9 @@ def test_third_sibling_table_only():
     page = '<form id="form1"><div><table><tr><td><table></table><div><table></table></div><table><tr><td>x</td></tr><tr><td>1</td><td>two</td></tr></table></td></tr></table></div></form>'
     # The table inside the div is not a sibling, so no table is the third of its type.
     assert html_records.table_records(page) == []
+
+
+def test_markup_that_is_no_text_ends_a_text():
+    page = '<section id="notam-1">{}</section>'
+    for text, read in [("A <?x?> B", "AB"), ("A <![CDATA[ B ]]> C", "ABC"), ("A <!-- x --> B", "AB"), ("A <!ELEMENT x> B", "AB"), ("A < B", "A < B")]:
+        assert html_records.section_records(page.format(text)) == [read], text
