@@ -235,6 +235,13 @@ def validity_status(t: Column) -> Column:
     )
 
 
+def dated_notices(store: DataFrame) -> DataFrame:
+    """One row per notice whose validity can be read, with ``from_ts`` and ``to_ts``; permanent ends are null."""
+    bounds = validity_bounds(merge_notices(store))
+    readable = F.col("_from.kind").isin("ok", "permanent") & F.col("_to.kind").isin("ok", "permanent")
+    return bounds.where(readable).select(*NOTICE_COLUMNS, F.col("_from.ts").alias("from_ts"), F.col("_to.ts").alias("to_ts"))
+
+
 def notice_status_at(store: DataFrame, instant: str) -> DataFrame:
     """Classify each notice as active, future, expired or unknown at ``instant``."""
     return validity_bounds(store).select(

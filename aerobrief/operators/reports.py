@@ -91,14 +91,16 @@ def notice_validity_durations(store: DataFrame) -> DataFrame:
     )
 
 
+def subject_and_condition(q_code: Column) -> list[Column]:
+    """The subject and condition letters of the qualifier code; null if it has none."""
+    qualifier = F.try_element_at(F.split(q_code, "/"), F.lit(2))
+    ok = F.coalesce(qualifier.rlike(QUALIFIER), F.lit(False))
+    return [F.when(ok, F.substring(qualifier, 2, 2)).alias("subject"), F.when(ok, F.substring(qualifier, 4, 2)).alias("condition")]
+
+
 def qcode_subject_counts(store: DataFrame) -> DataFrame:
     """Notices per (subject, condition) letters of the qualifier code."""
-    qualifier = F.try_element_at(F.split(F.col("q_code"), "/"), F.lit(2))
-    ok = F.coalesce(qualifier.rlike(QUALIFIER), F.lit(False))
-    return store.select(
-        F.when(ok, F.substring(qualifier, 2, 2)).alias("subject"),
-        F.when(ok, F.substring(qualifier, 4, 2)).alias("condition"),
-    ).groupBy("subject", "condition").agg(F.count(F.lit(1)).alias("notices"))
+    return store.select(*subject_and_condition(F.col("q_code"))).groupBy("subject", "condition").agg(F.count(F.lit(1)).alias("notices"))
 
 
 def notice_replacements(records: DataFrame) -> DataFrame:

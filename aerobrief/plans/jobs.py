@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aerobrief import schemas
 from aerobrief.functions.text import normalise_code
 from aerobrief.operators import (
-    briefings, enrich, follow_up, notices, payloads, reports, requests, weather, weather_archive,
+    airspace, briefings, enrich, follow_up, notices, payloads, reports, requests, schedules, weather, weather_archive,
 )
 from aerobrief.session import fresh_dir, saved
 from aerobrief.sinks import csv as csv_sink
@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 
 # The instant at which notice status is reported by the status job.
 STATUS_INSTANT = "2024-07-01 00:00:00"
+# The year that reports on schedules and closures cover.
+REPORT_YEAR = ("2024-01-01", "2025-01-01")
 # Local time offset of the briefings, in hours (Iran Standard Time, no DST).
 LOCAL_OFFSET_HOURS = 3.5
 
@@ -206,6 +208,21 @@ def notice_status_at(spark: SparkSession, root: str) -> DataFrame:
     return notices.notice_status_at(_store(spark, root), STATUS_INSTANT)
 
 
+def notice_active_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The intervals of the report year in which each stored notice is in force, by its schedule."""
+    return schedules.notice_active_hours(_store(spark, root), *REPORT_YEAR)
+
+
+def facility_closures(spark: SparkSession, root: str) -> DataFrame:
+    """How long each station's facilities were closed in the report year."""
+    return schedules.facility_closures(_store(spark, root), *REPORT_YEAR)
+
+
+def overlapping_notice_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of notices of different stations that concern the same airspace at the same time."""
+    return airspace.overlapping_notice_areas(_store(spark, root))
+
+
 def notice_expiry_report(spark: SparkSession, root: str) -> DataFrame:
     """Per station: notices by status at the report instant and those ending within a day."""
     return reports.notice_expiry_report(_store(spark, root), STATUS_INSTANT)

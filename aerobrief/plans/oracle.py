@@ -5,7 +5,7 @@ tables registered as views under their own names.
 """
 
 from aerobrief.operators import (
-    briefings, enrich, follow_up, notices, payloads, reports, requests, weather, weather_archive,
+    airspace, briefings, enrich, follow_up, notices, payloads, reports, requests, schedules, weather, weather_archive,
 )
 from aerobrief.sources import tables
 
@@ -50,6 +50,9 @@ ORACLE_SQL: dict[str, str] = {
     "feed_overlap": reports.FEED_OVERLAP_SQL,
     "qcode_subject_counts": reports.QCODE_SUBJECT_COUNTS_SQL,
     "notice_status_at": reports.NOTICE_STATUS_SQL,
+    "notice_active_hours": schedules.ACTIVE_HOURS_SQL,
+    "facility_closures": schedules.FACILITY_CLOSURES_SQL,
+    "overlapping_notice_areas": airspace.OVERLAPPING_AREAS_SQL,
     "notice_expiry_report": reports.NOTICE_EXPIRY_REPORT_SQL,
     "notice_text_revisions": reports.NOTICE_TEXT_REVISIONS_SQL,
     "active_notices_at_observations": reports.ACTIVE_NOTICES_AT_OBSERVATIONS_SQL,
