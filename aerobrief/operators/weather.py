@@ -56,6 +56,27 @@ def latest_observation_per_station(reports: DataFrame) -> DataFrame:
     )
 
 
+def weather_anomalies(reports: DataFrame, least_peers: int = 10, spreads: float = 5.0) -> DataFrame:
+    """Every temperature, wind speed and pressure beside what its station usually reports at that hour of the day.
+
+    ``baseline`` is the median of the station's values in the same hour of the
+    day, and ``spread`` the median of their distances from it. Both hold up
+    against the odd wrong value. Values are counted before medians are taken, so
+    a station with any number of reports gives at most a few thousand rows each hour.
+    """
+    values = {"temp": F.col("temp"), "wind_speed": F.col("wind_speed"), "pressure": F.round(F.col("pressure_inch") * 100)}
+    element = F.explode(F.array(*[F.struct(F.lit(name).alias("element"), v.cast("double").alias("value")) for name, v in values.items()]))
+    measured = station_observations(reports).select("report_id", "icao", "fetched_at", F.hour("fetched_at").alias("_hour"), element.alias("_e")).select(
+        "report_id", "_e.element", "icao", "fetched_at", "_e.value", "_hour").where("value IS NOT NULL")
+    peers = ["icao", "_hour", "element"]
+    counts = measured.groupBy(*peers, "value").agg(F.count("*").alias("_n"))
+    usual = counts.groupBy(*peers).agg(F.percentile("value", 0.5, F.col("_n")).alias("baseline"), F.sum("_n").alias("_peers"))
+    distance = F.abs(F.col("value") - F.col("baseline"))
+    spread = counts.join(usual, peers).groupBy(*peers, "baseline", "_peers").agg(F.percentile(distance, 0.5, F.col("_n")).alias("spread"))
+    odd = (F.col("_peers") >= least_peers) & (distance > spreads * F.col("spread"))
+    return measured.join(spread, peers).select("report_id", "element", "icao", "fetched_at", "value", "baseline", "spread", odd.alias("anomaly"))
+
+
 def observation_station_stats(reports: DataFrame) -> DataFrame:
     """Per decoded station: report count and temperature, wind and humidity statistics."""
     return station_observations(reports).groupBy("icao").agg(
@@ -170,6 +191,19 @@ FROM (SELECT *, row_number() OVER (PARTITION BY icao ORDER BY fetched_at DESC, r
       FROM {STATION_OBSERVATIONS_SQL}) WHERE rn = 1
 """
 
+WEATHER_ANOMALIES_SQL = f"""
+WITH o AS (SELECT * FROM {STATION_OBSERVATIONS_SQL}),
+v AS (
+  SELECT report_id, 'temp' AS element, icao, fetched_at, CAST(temp AS DOUBLE) AS value FROM o
+  UNION ALL SELECT report_id, 'wind_speed', icao, fetched_at, wind_speed FROM o
+  UNION ALL SELECT report_id, 'pressure', icao, fetched_at, round(pressure_inch * 100) FROM o),
+b AS (
+  SELECT *, median(value) OVER w AS baseline, count(*) OVER w AS peers FROM v WHERE value IS NOT NULL
+  WINDOW w AS (PARTITION BY icao, element, hour(fetched_at))),
+s AS (SELECT *, median(abs(value - baseline)) OVER (PARTITION BY icao, element, hour(fetched_at)) AS spread FROM b)
+SELECT report_id, element, icao, fetched_at, value, baseline, spread, peers >= 10 AND abs(value - baseline) > 5 * spread AS anomaly FROM s
+"""
+
 OBSERVATION_STATION_STATS_SQL = f"""
 SELECT icao, count(*) AS reports, min(temp) AS min_temp, max(temp) AS max_temp, avg(temp) AS avg_temp,
        max(wind_speed) AS max_wind_speed, max(wind_gust) AS max_gust, avg(humidity) AS avg_humidity

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aerobrief import schemas
 from aerobrief.functions.text import normalise_code
 from aerobrief.operators import (
-    airspace, briefings, enrich, follow_up, notices, payloads, reports, requests, schedules, weather, weather_archive,
+    airspace, briefings, enrich, follow_up, forecasts, notices, payloads, reports, requests, schedules, search, weather, weather_archive,
 )
 from aerobrief.session import fresh_dir, saved
 from aerobrief.sinks import csv as csv_sink
@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 STATUS_INSTANT = "2024-07-01 00:00:00"
 # The year that reports on schedules and closures cover.
 REPORT_YEAR = ("2024-01-01", "2025-01-01")
+# Searches that people ask most.
+SEARCHES = ("RWY CLSD WIP", "crane obst lgtd", "ILS not avbl", "bird activity", "parachute FL100")
 # Local time offset of the briefings, in hours (Iran Standard Time, no DST).
 LOCAL_OFFSET_HOURS = 3.5
 
@@ -223,6 +225,13 @@ def overlapping_notice_areas(spark: SparkSession, root: str) -> DataFrame:
     return airspace.overlapping_notice_areas(_store(spark, root))
 
 
+def search_notices(spark: SparkSession, root: str, searches: tuple[str, ...] = SEARCHES) -> DataFrame:
+    """Index the stored notices and answer the searches from the saved index."""
+    index = fresh_dir(spark, "notice-index")
+    search.add_to_index(notices.merge_notices(_store(spark, root)), index)
+    return search.search_index(spark, index, list(searches))
+
+
 def notice_expiry_report(spark: SparkSession, root: str) -> DataFrame:
     """Per station: notices by status at the report instant and those ending within a day."""
     return reports.notice_expiry_report(_store(spark, root), STATUS_INSTANT)
@@ -389,6 +398,17 @@ def build_weather_archive(spark: SparkSession, root: str) -> DataFrame:
     return weather_archive.weather_archive(first.unionByName(others[0]).unionByName(others[1]))
 
 
+def decode_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Write every collected forecast's hourly timeline as a table."""
+    texts = forecasts.report_texts(_read(spark, root, "payloads"), _read(spark, root, "weather_reports"))
+    return saved(forecasts.decode_forecasts(texts), "forecast-timeline")
+
+
+def weather_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Flag measured values far from what their station usually reports at that hour of the day."""
+    return weather.weather_anomalies(_read(spark, root, "weather_reports"))
+
+
 def replay_weather_answers(spark: SparkSession, root: str) -> DataFrame:
     """Every weather request with the newest report known when it came in."""
     return weather_archive.weather_answers(_read(spark, root, "requests"), _read(spark, root, "weather_reports"))

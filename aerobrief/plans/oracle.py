@@ -5,7 +5,7 @@ tables registered as views under their own names.
 """
 
 from aerobrief.operators import (
-    airspace, briefings, enrich, follow_up, notices, payloads, reports, requests, schedules, weather, weather_archive,
+    airspace, briefings, enrich, follow_up, notices, payloads, reports, requests, schedules, search, weather, weather_archive,
 )
 from aerobrief.sources import tables
 
@@ -50,6 +50,8 @@ ORACLE_SQL: dict[str, str] = {
     "feed_overlap": reports.FEED_OVERLAP_SQL,
     "qcode_subject_counts": reports.QCODE_SUBJECT_COUNTS_SQL,
     "notice_status_at": reports.NOTICE_STATUS_SQL,
+    "search_notices": search.search_sql(["RWY CLSD WIP", "crane obst lgtd", "ILS not avbl", "bird activity", "parachute FL100"]),
+    "weather_anomalies": weather.WEATHER_ANOMALIES_SQL,
     "notice_active_hours": schedules.ACTIVE_HOURS_SQL,
     "facility_closures": schedules.FACILITY_CLOSURES_SQL,
     "overlapping_notice_areas": airspace.OVERLAPPING_AREAS_SQL,
