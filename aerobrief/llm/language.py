@@ -94,7 +94,8 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = words_of(text)
-        if not self.families or not words:
+        # Numbers such as ½ look like words, but have no letter.
+        if not self.families or not words or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         sums = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.float32).reshape(len(words), -1).sum(0, dtype=float)
         margin = dict(zip(self.pairs, SCALE * sums[:-1] / sums[-1] + self.constants))

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerobrief.session import numbered, saved
+from aerobrief.llm.rows import numbered, unused_name
+from aerobrief.session import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -151,11 +152,8 @@ def apply_mix(docs: DataFrame, **options) -> DataFrame:
 
     Every row gets the copies planned for it, also where ids are null or repeated.
     """
-    rows = numbered(docs, "_mix_row", "mixing-documents")
-    plan = _planned(rows, F.col("_mix_row"), **options).where("copies > 0")
-    copies = plan.select(F.col("row").alias("_mix_row"), F.col("copies").alias("_mix_copies"))
-    return (
-        rows.join(copies, "_mix_row")
-        .select(*[rows[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))).alias("_mix_copy"))
-        .drop("_mix_copy")
-    )
+    row = unused_name(docs, "mix_row")
+    rows = numbered(docs, row, "mixing-documents")
+    plan = _planned(rows, F.col(row), **options).where("copies > 0")
+    copies = plan.select(F.col("row").alias(row), F.explode(F.sequence(F.lit(1), "copies")))
+    return rows.join(copies, row).select(*[rows[c] for c in docs.columns])

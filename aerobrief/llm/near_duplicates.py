@@ -35,8 +35,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerobrief.llm.components import connected_components
+from aerobrief.llm.rows import numbered, unused_name
 from aerobrief.llm.words import rolling_hashes, scrambled, utf8, word_hashes
-from aerobrief.session import numbered, saved
+from aerobrief.session import saved
 
 RUN = 5
 PERCENT = 85
@@ -221,11 +222,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:
     """One document of each group, with all its columns: the one with the smallest
     id, null ids last. Texts without words are only dropped where id and text repeat."""
-    rows = numbered(docs, "_near_row", "near-documents")
-    groups = near_duplicate_groups(rows, "_near_row", text_column, percent).select(
+    row = unused_name(docs, "near_row")
+    rows = numbered(docs, row, "near-documents")
+    groups = near_duplicate_groups(rows, row, text_column, percent).select(
         F.col("doc_id").alias("_near_row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group"))
     text = F.col(text_column)
-    ids = rows.select("_near_row", F.col(id_column).alias("id"), F.when(~text.rlike(r"\S"), text).alias("blank"))
+    ids = rows.select(F.col(row).alias("_near_row"), F.col(id_column).alias("id"), F.when(~text.rlike(r"\S"), text).alias("blank"))
     alone = F.col("group").isNull()
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_near_row"))
     kept = (
@@ -233,4 +235,4 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
         .groupBy("group", F.when(alone, F.col("id")).alias("own_id"), F.when(alone, F.col("blank")).alias("own_text"))
         .agg(first.alias("first")).select("first._near_row")
     )
-    return rows.join(kept, "_near_row", "left_semi").select(*docs.columns)
+    return rows.join(kept, rows[row] == kept["_near_row"], "left_semi").select(*docs.columns)

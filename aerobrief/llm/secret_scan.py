@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerobrief.llm.rows import unused_name
 from aerobrief.session import saved
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -97,10 +98,11 @@ def secret_report(docs: DataFrame, **columns) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **columns) -> DataFrame:
     """All documents, with live-looking values replaced in their texts; copied examples stay."""
+    spans = unused_name(docs, "secrets")
     live = (
         scan_secrets(docs, id_column=id_column, text_column=text_column, **columns)
-        .select(F.col("doc_id").alias("_secret_id"), F.col("text_key").alias("_secret_text"), F.filter("found", lambda x: x["live"]).alias("_secrets"))
-        .where(F.size("_secrets") > 0).dropDuplicates(["_secret_id", "_secret_text"])
+        .select(F.col("doc_id").alias("_secret_id"), F.col("text_key").alias("_secret_text"), F.filter("found", lambda x: x["live"]).alias(spans))
+        .where(F.size(spans) > 0).dropDuplicates(["_secret_id", "_secret_text"])
     )
     text = F.col(text_column)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
@@ -111,8 +113,8 @@ def mask_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         kept = F.concat(a["out"], F.substring(text, a["at"] + 1, x["value_start"] - a["at"]), F.lit(MASK))
         return F.struct(F.greatest(a["at"], x["end"]).alias("at"), F.when(new, kept).otherwise(a["out"]).alias("out"))
 
-    by_value = F.array_sort("_secrets", lambda a, b: a["value_start"] - b["value_start"])
+    by_value = F.array_sort(spans, lambda a, b: a["value_start"] - b["value_start"])
     masked = F.aggregate(by_value, start, step, lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
     same = docs[id_column].eqNullSafe(live["_secret_id"]) & (F.xxhash64(docs[text_column]) == live["_secret_text"])
-    new_text = F.when(F.col("_secrets").isNull(), text).otherwise(masked).alias(text_column)
+    new_text = F.when(F.col(spans).isNull(), text).otherwise(masked).alias(text_column)
     return docs.join(live, same, "left").select(*[new_text if c == text_column else docs[c] for c in docs.columns])
