@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerobrief import schemas
-from aerobrief.functions.text import has_text, is_pending, normalise_code, sql_code, sql_strip
+from aerobrief.functions.text import SQL_NOT_WS, has_text, is_pending, normalise_code, sql_code, sql_strip
 from aerobrief.operators.lookups import lookup
 
 # The instruction given with every notice text. It asks for a short Persian
@@ -178,6 +178,28 @@ def glossary_term_hits(store: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def summary_reuse_savings(snapshots: DataFrame, store: DataFrame) -> DataFrame:
+    """Per day: how many model calls its new notices need, and how many once known summaries are reused.
+
+    A notice is new if the store lacks it, and belongs to the day it was first
+    fetched on. With reuse, a text is asked for on the first day it appears, unless a stored notice
+    with the same text has a summary.
+    """
+    key = [normalise_code(F.col("icao")).alias("icao"), F.col("notam_no")]
+    text = F.nullif("text", F.lit(""))
+    first = F.min(F.struct("fetched_at", text.isNull().alias("none"), text.alias("text"))).alias("_first")
+    fetched = snapshots.where("notam_no != ''").groupBy(*key).agg(first)
+    new = fetched.join(store.where("notam_no != ''").select(*key).distinct(), ["icao", "notam_no"], "left_anti").select(
+        F.to_date("_first.fetched_at").alias("day"), "_first.text")
+    known = store.where(has_text(F.col("summary"))).select("text").distinct()
+    asked = new.where("text IS NOT NULL").groupBy("text").agg(F.min("day").alias("day")).join(known, "text", "left_anti")
+    calls = asked.groupBy("day").agg(F.count("*").alias("_calls"))
+    days = new.groupBy("day").agg(F.count("*").alias("new_notices"), F.count("text").alias("calls_without_reuse"))
+    reused = F.coalesce("_calls", F.lit(0))
+    return days.join(calls, "day", "left").select(
+        "day", "new_notices", "calls_without_reuse", reused.alias("calls_with_reuse"), (F.col("calls_without_reuse") - reused).alias("saved_calls"))
+
+
 # Result statements (DuckDB, over the tables as views) stating what the
 # jobs above return; the tests compare each job with its statement.
 PENDING_SUMMARIES_SQL = "SELECT * FROM notice_store WHERE summary IS NULL OR summary = ''"
@@ -214,3 +236,18 @@ FROM notice_store s
 LEFT JOIN (SELECT text, max(summary) AS summary FROM notice_store
            WHERE text <> '' AND {sql_strip('summary')} <> '' GROUP BY text) k ON k.text = s.text
 """
+
+REUSE_SAVINGS_SQL = f"""
+WITH s AS (SELECT {sql_code('icao')} AS icao, notam_no, fetched_at, nullif(text, '') AS text FROM notice_snapshots WHERE notam_no <> ''),
+n AS (
+  SELECT icao, notam_no, CAST(min(fetched_at) AS DATE) AS day, min(text) FILTER (WHERE fetched_at = first) AS text
+  FROM (SELECT *, min(fetched_at) OVER (PARTITION BY icao, notam_no) AS first FROM s) x
+  WHERE NOT EXISTS (SELECT 1 FROM notice_store o WHERE {sql_code('o.icao')} = x.icao AND o.notam_no = x.notam_no) GROUP BY 1, 2),
+c AS (
+  SELECT day, count(*) AS new_notices, count(text) AS calls_without_reuse,
+         count(DISTINCT text) FILTER (
+           WHERE text NOT IN (SELECT text FROM notice_store WHERE text IS NOT NULL AND regexp_matches(summary, '{SQL_NOT_WS}'))
+           AND NOT EXISTS (SELECT 1 FROM n e WHERE e.text = n.text AND e.day < n.day)) AS calls_with_reuse
+  FROM n GROUP BY day)
+SELECT *, calls_without_reuse - calls_with_reuse AS saved_calls FROM c
+"""

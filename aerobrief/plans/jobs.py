@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aerobrief import schemas
 from aerobrief.functions.text import normalise_code
 from aerobrief.operators import (
-    airspace, briefings, enrich, follow_up, forecasts, notices, payloads, reports, requests, schedules, search, weather, weather_archive,
+    abbreviations, airspace, briefings, enrich, follow_up, forecasts, notices, payloads, reports, requests, schedules, search, weather, weather_archive,
 )
 from aerobrief.session import fresh_dir, saved
 from aerobrief.sinks import csv as csv_sink
@@ -196,6 +196,16 @@ def reuse_known_summaries(spark: SparkSession, root: str) -> DataFrame:
     return store_sink.read_store(spark, target)
 
 
+def summary_reuse_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Model calls that each day's new notices need, without and with the reuse of known summaries."""
+    return enrich.summary_reuse_savings(_read(spark, root, "notice_snapshots"), _store(spark, root))
+
+
+def expand_abbreviations(spark: SparkSession, root: str) -> DataFrame:
+    """Stored notices with the glossary's abbreviations spelled out."""
+    return abbreviations.expand_abbreviations(_store(spark, root), tables.read_glossary(spark, root))
+
+
 def pending_texts(spark: SparkSession, root: str) -> DataFrame:
     return enrich.pending_texts(_store(spark, root))
 

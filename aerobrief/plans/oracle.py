@@ -62,6 +62,7 @@ ORACLE_SQL: dict[str, str] = {
     "notice_validity_durations": reports.VALIDITY_DURATIONS_SQL,
     "quarantine_bad_notices": reports.QUARANTINE_SQL,
     "pending_summaries": enrich.PENDING_SUMMARIES_SQL,
+    "summary_reuse_savings": enrich.REUSE_SAVINGS_SQL,
     "pending_texts": enrich.PENDING_TEXTS_SQL,
     "apply_summaries": enrich.APPLIED_SUMMARIES_SQL,
     "reuse_known_summaries": enrich.REUSED_SUMMARIES_SQL,

@@ -14,7 +14,6 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerobrief.sinks import files
 
@@ -86,12 +85,6 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def numbered(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Save ``df`` with a number of its own for every row, which every later
-    read finds unchanged, so that rows can be told apart when their ids can't."""
-    return saved(df.withColumn(column, F.monotonically_increasing_id()), name)
-
-
 @contextmanager
 def clearing_saved(spark: SparkSession) -> Iterator[None]:
     """Delete the intermediate tables that jobs saved inside the block when it ends.
