@@ -53,10 +53,14 @@ def _vapour(t: Column) -> Column:
     return F.lit(6.112) * F.pow(F.lit(2.71828), (F.lit(17.67) * t) / (t + F.lit(243.5)))
 
 
+def wind_speed(raw: Column) -> Column:
+    """The wind speed in knots that a report or a group of it gives."""
+    return _int(_group(raw, WIND, 2))
+
+
 def observation_columns(raw: Column) -> list[Column]:
     """The 20 observation columns for a report line, in saved order."""
     wind_dir = _int(_group(raw, WIND, 1))
-    wind_speed = _int(_group(raw, WIND, 2))
     wind_gust = _int(_group(raw, WIND, 3))
     clouds = F.regexp_extract_all(raw, F.lit(CLOUD), 1)
     temp = _int(F.translate(_group(raw, TEMPERATURE, 1), "M", "-"))
@@ -71,7 +75,7 @@ def observation_columns(raw: Column) -> list[Column]:
         _group(raw, STATION).alias("icao"),
         _group(raw, DAY_TIME).alias("day_time"),
         wind_dir.alias("wind_dir"),
-        wind_speed.alias("wind_speed"),
+        wind_speed(raw).alias("wind_speed"),
         wind_gust.alias("wind_gust"),
         _group(raw, WIND_VAR).alias("wind_var"),
         (_int(_group(raw, VISIBILITY)) * F.lit(METERS_PER_MILE)).alias("vis"),

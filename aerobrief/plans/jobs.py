@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from aerobrief import schemas
 from aerobrief.functions.text import normalise_code
 from aerobrief.operators import (
-    abbreviations, airspace, briefings, enrich, follow_up, forecasts, notices, payloads, reports, requests, schedules, search, weather, weather_archive,
+    abbreviations, airspace, briefings, enrich, follow_up, forecasts, notices, payloads, reports, requests, schedules, search, text_edits,
+    weather, weather_archive,
 )
 from aerobrief.session import fresh_dir, saved
 from aerobrief.sinks import csv as csv_sink
@@ -252,6 +253,11 @@ def notice_text_revisions(spark: SparkSession, root: str) -> DataFrame:
     return reports.notice_text_revisions(_read(spark, root, "notice_snapshots"))
 
 
+def notice_text_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Word by word, what each revision of a notice's text changed."""
+    return text_edits.notice_text_edits(_read(spark, root, "notice_snapshots"))
+
+
 def active_notices_at_observations(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct weather observation: its station's stored notices active when it was fetched."""
     return reports.active_notices_at_observations(_store(spark, root), _read(spark, root, "weather_reports"))
@@ -305,6 +311,24 @@ def replacement_chains(spark: SparkSession, root: str) -> DataFrame:
     return follow_up.replacement_chains(notice_replacements(spark, root), _store(spark, root))
 
 
+def retire_notices(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publish the store under ``store`` without the notices that no longer apply, and archive those.
+
+    Returns all notices, each with the reason for which it was retired, or null.
+    """
+    store = store or fresh_dir(spark, "notice-store")
+    pages = _read(spark, root, "payloads")
+    merged = saved(notices.merge_notices(_store(spark, root)), "merged-notices")
+    records = saved(_notice_records(spark, root), "notice-records")
+    chains = follow_up.replacement_chains(reports.notice_replacements(records), merged)
+    withdrawn = follow_up.withdrawn_notices(pages, notices.decode_notices(records, carry=("provider", "fetched_at")), merged)
+    labelled = saved(follow_up.retirement_reasons(merged, pages, chains, withdrawn), "retirement-reasons")
+    gone = labelled.where("reason IS NOT NULL")
+    store_sink.publish_store(labelled.where("reason IS NULL"), store, retired=gone)
+    log.info("retired notices: %s", {r["reason"]: r["count"] for r in gone.groupBy("reason").count().collect()})
+    return labelled
+
+
 def outdated_user_briefings(spark: SparkSession, root: str) -> DataFrame:
     """Users whose last notice briefing for a station misses notices added or revised since."""
     return follow_up.outdated_user_briefings(_read(spark, root, "requests"), _read(spark, root, "notice_snapshots"))
@@ -414,6 +438,11 @@ def decode_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return saved(forecasts.decode_forecasts(texts), "forecast-timeline")
 
 
+def verify_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Per station: the error of its wind forecasts against the weather observed later."""
+    return forecasts.verify_forecasts(decode_forecasts(spark, root), build_weather_archive(spark, root))
+
+
 def weather_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Flag measured values far from what their station usually reports at that hour of the day."""
     return weather.weather_anomalies(_read(spark, root, "weather_reports"))
@@ -661,3 +690,17 @@ def hourly_weather_windows(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "icao string, window_start timestamp_ntz, reports bigint, "
                                          "avg_temp double, max_gust int")
     return streams.latest_values(updates, ["icao", "window_start"])
+
+
+def stream_requests_with_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Run the stream that follows up weather requests over all that has landed, then read the matches."""
+    base = fresh_dir(spark, "stream-follow-up")
+    query = streams.stream_requests_with_weather(
+        spark, tables.table_path(root, "requests"), tables.table_path(root, "weather_reports"), f"{base}/matches", f"{base}/checkpoint",
+    )
+    query.awaitTermination()
+    matches = streams.read_batches(spark, f"{base}/matches")
+    if matches is None:
+        return spark.createDataFrame([], "request_id bigint, report_id bigint, user_id bigint, icao string, requested_at timestamp_ntz, "
+                                         "reported_at timestamp_ntz, raw_metar string")
+    return matches.drop("batch")
