@@ -15,12 +15,16 @@ that repeat an id are mixed as separate documents. An empty table gives no rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerobrief.llm.rows import numbered, unused_name
 from aerobrief.session import saved
 
+log = logging.getLogger(__name__)
+
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_COPIES = 3
@@ -96,6 +100,8 @@ def _solve_tilts(rows: DataFrame, targets: DataFrame, most: int) -> DataFrame:
         worst = state.agg(F.max("gap")).first()[0]
         if worst is None or worst < CLOSE_ENOUGH:
             break
+    else:
+        log.warning("after %d steps a source's words are still off its target by a factor of %g", MAX_STEPS, worst)
     return state.select("source_key", "mean_size", "tilt")
 
 
@@ -126,13 +132,17 @@ def _planned(docs: DataFrame, row: Column, weights: tuple[float, ...] = WEIGHTS,
     sources = rows.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     targets = saved(source_targets(sources, weights, most), "mixing-targets")
     tilts = _solve_tilts(rows, targets, most)
-    per_source = targets.join(tilts, "source_key", "left")
+    # Saved, so that Spark knows its size and sends it to all tasks if it is small.
+    per_source = saved(targets.join(tilts, "source_key", "left"), "mixing-sources")
     chunk = F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("n_docs") / ROUNDED_TOGETHER))
+    # One key of both parts: rows that a join has dealt out by source are dealt anew, so no task gets a whole source.
+    together = F.struct("source_key", chunk.alias("chunk")).alias("together")
+    of_source = [F.any_value(c).alias(c) for c in ("source", "source_size", "target")]
     item = F.struct("size", "doc_id", F.coalesce(_rate(most), F.lit(1.0)).alias("rate"), "row")
     return (
         rows.drop("source").join(per_source, "source_key")
-        .groupBy("source_key", "source", "source_size", "target", chunk.alias("chunk"))
-        .agg(F.sort_array(F.collect_list(item), asc=False).alias("items"))
+        .groupBy(together)
+        .agg(*of_source, F.sort_array(F.collect_list(item), asc=False).alias("items"))
         .select("source", "source_size", "target", F.explode(F.arrays_zip("items", _rounded(F.col("items"), most).alias("copies"))).alias("x"))
         .select("x.items.doc_id", "x.items.size", "source", "source_size", "target", "x.copies", "x.items.row")
     )
