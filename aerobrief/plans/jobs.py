@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aerobrief import schemas
 from aerobrief.functions.text import normalise_code
 from aerobrief.operators import (
-    abbreviations, airspace, briefings, enrich, follow_up, forecasts, notices, payloads, reports, requests, schedules, search, text_edits,
+    abbreviations, airspace, audience, briefings, enrich, follow_up, forecasts, notices, payloads, reports, requests, schedules, search, text_edits,
     weather, weather_archive,
 )
 from aerobrief.session import fresh_dir, saved
@@ -365,8 +365,9 @@ def ingest_feed(spark: SparkSession, root: str, provider: str, out: str | None =
     decoded = saved(notices.decode_notices(extract(usable), carry=("fetched_at",)), f"{provider}-decoded")
     log.info("%s: rejected responses %s", provider, rejects.get)
     csv_sink.export_notices(decoded, out)
-    # Rows with equal cells are interchangeable, so each one is found by its cells.
-    cells = F.xxhash64(*[F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("\0")) for c in schemas.NOTICE_COLUMNS])
+    # Rows with equal cells are interchangeable, so each one is found by its cells. Their digest is long
+    # enough for no two different rows to share it, and leaves out empty cells, which are read back as null.
+    cells = F.sha2(F.to_json(F.struct(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in schemas.NOTICE_COLUMNS])), 256)
     places = decoded.select("payload_id", "pos", "fetched_at", cells.alias("_cells"))
     written = csv_sink.read_notice_csv(spark, out).withColumn("_cells", cells).dropDuplicates(["_cells"])
     return places.join(written, "_cells", "left").drop("_cells")
@@ -471,6 +472,17 @@ def approx_distinct_users_per_station(spark: SparkSession, root: str) -> DataFra
     return requests.approx_distinct_users_per_station(_read(spark, root, "requests"))
 
 
+def users_over_any_period(spark: SparkSession, root: str, periods: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Save daily summaries of each station's users, and count the users of whole periods from them.
+
+    Without ``periods``: every month of the report year, and the year.
+    """
+    year = REPORT_YEAR[0][:4]
+    starts = [f"{year}-{month:02d}-01" for month in range(1, 13)] + [REPORT_YEAR[1]]
+    days = saved(audience.daily_users(_read(spark, root, "requests")), "daily-users")
+    return audience.users_in_periods(days, periods or [*zip(starts, starts[1:]), REPORT_YEAR])
+
+
 def top_requested_stations(spark: SparkSession, root: str) -> DataFrame:
     return requests.top_requested_stations(_read(spark, root, "requests"))
 
