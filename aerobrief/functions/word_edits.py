@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 # Table cells that are kept at once, 4 bytes each. Longer texts are halved first.
 CELLS = 1 << 22
@@ -63,3 +64,15 @@ def word_edits(old: str, new: str) -> list[tuple[str, list[str]]]:
                 steps.append((op, words))
         i, j = x + 1, y + 1
     return steps
+
+
+def edit_columns(old: pa.Array, new: pa.Array) -> pa.Array:
+    """For each pair of texts: the number of deleted and of inserted words, and the steps."""
+    step = pa.struct([("op", pa.string()), ("words", pa.string())])
+    kind = pa.struct([("words_deleted", pa.int64()), ("words_inserted", pa.int64()), ("edits", pa.list_(step))])
+    rows = []
+    for steps in map(word_edits, old.to_pylist(), new.to_pylist()):
+        counts = {op: sum(len(words) for done, words in steps if done == op) for op in ("delete", "insert")}
+        rows.append({"words_deleted": counts["delete"], "words_inserted": counts["insert"],
+                     "edits": [{"op": op, "words": " ".join(words)} for op, words in steps]})
+    return pa.array(rows, kind)

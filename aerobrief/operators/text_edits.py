@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
+from aerobrief.functions import word_edits
 from aerobrief.functions.text import collapse_ws, has_text, normalise_code, strip_ws
-from aerobrief.functions.word_edits import word_edits
 
 EDIT = (
     T.StructType().add("words_deleted", T.LongType()).add("words_inserted", T.LongType())
@@ -17,14 +16,9 @@ EDIT = (
 )
 
 
-@F.arrow_udf(EDIT)
-def _edit(old: pa.Array, new: pa.Array) -> pa.Array:
-    rows = []
-    for steps in map(word_edits, old.to_pylist(), new.to_pylist()):
-        count = lambda op: sum(len(words) for done, words in steps if done == op)
-        rows.append({"words_deleted": count("delete"), "words_inserted": count("insert"),
-                     "edits": [{"op": op, "words": " ".join(words)} for op, words in steps]})
-    return pa.array(rows, to_arrow_type(EDIT))
+# Sent along with the job, so that workers need not have the package.
+cloudpickle.register_pickle_by_value(word_edits)
+_edit = F.arrow_udf(word_edits.edit_columns, EDIT)
 
 
 def notice_text_edits(snapshots: DataFrame) -> DataFrame:
