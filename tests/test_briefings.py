@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
 from aerobrief.operators import briefings
+from aerobrief.session import fresh_dir, saved
+from aerobrief.sinks import files
 
 
 def _store(spark, rows):
@@ -95,3 +97,20 @@ def test_briefing_diff_matches_whole_text_comparison(spark):
     assert got["OIII"]["changed"] and got["OIII"]["first_changed_part"] > 0
     assert not got["OIIE"]["changed"]
     assert got["ZZZZ"]["parts_before"] == 0
+
+
+def test_answers_take_little_more_room_than_the_briefings(spark):
+    """400 different parts, each sent to 60 people: 96 MB of text if every answer held its own."""
+    letters = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(63)), lambda i: F.sha2(F.concat_ws("-", "id", i), 256)), "")
+    parts = saved(spark.range(400).select(F.lit("OIII").alias("icao"), F.col("id").cast("int").alias("part_no"), letters.alias("part")), "parts")
+    asked = spark.range(62).selectExpr("id AS request_id", "if(id < 61, 'ok', 'bad_code') AS status", "'NOTAM' AS category",
+                                       "if(id < 60, 'OIII', 'XXXX') AS icao")
+    weather = spark.createDataFrame([], "icao string, briefing string")
+    out = fresh_dir(spark, "answers")
+    briefings.answer_requests(asked, parts, weather).write.parquet(out)
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("request_id", "part_no").distinct().count() == 60 * 400 + 2
+    assert got.where("icao = 'OIII'").join(parts, ["icao", "part_no", "part"]).count() == 60 * 400
+    others = {r.request_id: (r.part_no, r.part) for r in got.where("icao = 'XXXX'").collect()}
+    assert others == {60: (0, "No NOTAMs found for XXXX."), 61: (None, None)}
+    assert files.size_of(spark, out) < 8_000_000
