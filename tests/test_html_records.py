@@ -1,3 +1,5 @@
+import tracemalloc
+
 from aerobrief.functions import html_records
 
 TABLE_PAGE = """
@@ -56,3 +58,16 @@ def test_markup_that_is_no_text_ends_a_text():
     page = '<section id="notam-1">{}</section>'
     for text, read in [("A <?x?> B", "AB"), ("A <![CDATA[ B ]]> C", "ABC"), ("A <!-- x --> B", "AB"), ("A <!ELEMENT x> B", "AB"), ("A < B", "A < B")]:
         assert html_records.section_records(page.format(text)) == [read], text
+
+
+def test_long_pages_are_never_held_as_a_tree():
+    """10,000 notices a page, made up for the test: the records and little more are kept."""
+    sections = "".join(f'<section id="notam-{i}"><h3>A{i}</h3><p>E) TWY<br></p></section><div><p>x</p></div>' for i in range(10_000))
+    rows = "".join(f"<tr><td>{i}</td><td><pre>A{i}<br>E) TWY</pre></td></tr>" for i in range(10_000))
+    table = f'<form id="form1"><div><table><tr><td><table></table><table></table><table><tr></tr>{rows}</table></td></tr></table></div></form>'
+    for find, page in ((html_records.section_records, sections), (html_records.table_records, table)):
+        tracemalloc.start()
+        assert find(page) == [f"A{i}E) TWY" for i in range(10_000)]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 6_000_000
