@@ -1,6 +1,7 @@
 """Lists, notices and responses read from files that were made elsewhere."""
 
 import os
+import time
 
 import pytest
 
@@ -51,6 +52,19 @@ def test_landed_responses(spark, tmp_path):
     assert (rows[8].icao, rows[8].body) == ("", "")
 
 
+def test_many_landed_responses_are_read_quickly(spark, tmp_path):
+    """Every tenth of the made-up responses is empty, one isn't valid UTF-8."""
+    count = 4000
+    for i in range(count):
+        _write(tmp_path, f"many/weather_text/{i}_2024-01-02+00%3A00%3A00_AAAA.txt", "" if i % 10 == 0 else f"line {i}\n")
+    with open(tmp_path / "many/weather_text/1_2024-01-02+00%3A00%3A00_AAAA.txt", "wb") as out:
+        out.write(b"a\xffb")
+    began = time.monotonic()
+    rows = {r.payload_id: r.body for r in landed.read_landed_responses(spark, f"{tmp_path}/many").collect()}
+    assert time.monotonic() - began < 12
+    assert rows == {i: "" if i % 10 == 0 else f"line {i}\n" for i in range(count)} | {1: "a\ufffdb"}
+
+
 def test_ingested_feeds_and_checked_notices_are_written_whole(spark, sf0001, tmp_path):
     from aerobrief.operators import notices, payloads
     from aerobrief.sinks import csv as csv_sink
