@@ -71,3 +71,21 @@ def test_long_pages_are_never_held_as_a_tree():
         peak = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
         assert peak < 6_000_000
+
+
+def test_records_are_handed_on_while_a_page_is_read():
+    """A made-up page of 4 MB: a small part of it is in memory at any time."""
+    page = "".join(f'<section id="notam-{i}">A{i} E) {"TWY " * 100}</section>' for i in range(10_000)).encode()
+    tracemalloc.start()
+    assert sum(1 for _ in html_records.SectionFinder().find(page)) == 10_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1_000_000
+
+
+def test_pieces_of_any_length_read_alike(monkeypatch):
+    pages = [TABLE_PAGE, SECTION_PAGE, '<section id="notam-1">a < b &amp; c<!-- <i> --><a title="x<y">é</a><script>"<p>"</script> &am</section><b "<']
+    whole = [html_records.table_records(p) + html_records.section_records(p) for p in pages]
+    for length in (1, 5, 30):
+        monkeypatch.setattr(html_records, "PIECE", length)
+        assert [html_records.table_records(p) + html_records.section_records(p) for p in pages] == whole
