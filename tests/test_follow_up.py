@@ -104,6 +104,15 @@ def test_full_time_takes_the_nearest_month_that_has_the_day(spark):
     assert [r.t for r in got] == [None if want is None else dt.datetime(*want) for _, _, want in cases]
 
 
+def test_full_time_equals_a_search_of_all_days(spark):
+    nears = [dt.datetime(2023, 12, 1, 12) + dt.timedelta(days=i, seconds=i % 2) for i in range(0, 130)]
+    every = [dt.datetime(2023, 8, 1, 12) + dt.timedelta(days=i) for i in range(400)]
+    want = {(d, near): min((t for t in every if t.day == d), key=lambda t: (abs(t - near), t)) for d in range(1, 32) for near in nears}
+    df = spark.createDataFrame([(d, near) for d, near in want], "d int, near timestamp_ntz")
+    got = df.select("d", "near", weather_archive.full_time(F.format_string("%02d1200", "d"), F.col("near")).alias("t")).collect()
+    assert {(r.d, r.near): r.t for r in got} == want
+
+
 def test_thousands_of_glossary_terms(spark):
     terms = [f"T{i}" for i in range(6000)] + ["A/C", "/", "RWY 1", r"a\Eb", "ت", "", "S/"]
     glossary = saved(spark.createDataFrame([(t, "x", i) for i, t in enumerate(terms)], "term string, expansion string, ordinal long"), "terms")

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from aerobrief import schemas
 from aerobrief.operators import forecasts, search
@@ -48,6 +49,17 @@ def test_last_fetched_text_counts(spark):
     assert [r[4] for r in got] == ["8000", "7000"]
 
 
+def test_short_forecasts_are_decoded_in_many_tasks(spark):
+    texts = [(f"TAF OI{a}{b} 010500Z 0106/0206 9999", FETCHED) for a in "ABCDEF" for b in "ABCDEF"]
+    got = forecasts.decode_forecasts(spark.createDataFrame(texts, "raw string, fetched_at timestamp_ntz"))
+    assert got.select("icao", F.spark_partition_id().alias("task")).distinct().groupBy("task").count().count() > 4
+
+
+def test_unreadable_periods_leave_a_forecast_out(spark):
+    got = _timeline(spark, "TAF OIIE 010500Z 0106/0107 9999 BECMG 01/02 8000", "TAF OIII 010500Z 0106/0107 9999")
+    assert [r[0] for r in got] == ["OIII"]
+
+
 def test_lines_that_go_on(spark):
     body = "2024/03/01 05:00\nTAF OIII 010500Z 0106/0107 9999\r\n  SCT030\n\nTAF OIIE 010500Z 0106/0107 CAVOK\n"
     payloads = spark.createDataFrame([(1, "weather_text", "OIII", FETCHED, 200, body), (2, "weather_json", "OIII", FETCHED, 200, '{"raw": "TAF X"}')], schemas.PAYLOADS)
