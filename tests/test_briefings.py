@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
+from aerobrief import schemas
 from aerobrief.operators import briefings
+from aerobrief.plans import jobs
 from aerobrief.session import fresh_dir, saved
 from aerobrief.sinks import files
 
@@ -114,3 +116,36 @@ def test_answers_take_little_more_room_than_the_briefings(spark):
     others = {r.request_id: (r.part_no, r.part) for r in got.where("icao = 'XXXX'").collect()}
     assert others == {60: (0, "No NOTAMs found for XXXX."), 61: (None, None)}
     assert files.size_of(spark, out) < 8_000_000
+
+
+def test_entries_are_written_after_notices_are_dealt_out(spark, monkeypatch):
+    """Dealing notices out reads them up to three times, and a small store in one task."""
+    plans = {}
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return saved(df, name)
+
+    monkeypatch.setattr(briefings, "saved", noted)
+    store = _store(spark, [("OIII", "A0001/24", "QQ", "2412121235", "PERM", None, "TXT", "GND", None, None, None)])
+    assert briefings.notice_pieces(store, _airports(spark)).count() == 3
+    after, before = plans["running-slices"].split("RepartitionByExpression")
+    assert "Lower Limit" in after and "Lower Limit" not in before
+
+
+def test_refresh_merges_pages_and_summaries_into_the_briefings(spark, tmp_path):
+    """The page and its notices are made up for the test."""
+    page = '<section id="notam-1"><h3>A0002/24</h3> <p>NOTAMN<br>B) 2412120830 C) PERM<br>E) TWY  K CLSD</p></section>'
+    stored = ("OIII", "A0001/24", None, None, None, None, "RWY CLSD", None, None, None, None)
+    for name, schema, rows in [
+        ("stations", schemas.STATIONS, [("OIII", "Mehrabad", None, None, None), ("OIIE", "Imam Khomeini", None, None, None)]),
+        ("payloads", schemas.PAYLOADS, [(1, "notice_sections", "oiii", None, 200, page), (2, "notice_sections", "OIIE", None, 500, page)]),
+        ("notice_store", schemas.NOTICE, [stored]),
+        ("summary_results", schemas.SUMMARY_RESULTS, [("RWY CLSD", "closed", None)]),
+    ]:
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    parts = {r.icao: r.part for r in jobs.refresh_briefings(spark, str(tmp_path)).collect()}
+    assert parts["OIIE"] == "No NOTAMs found for OIIE."
+    first, second = parts["OIII"].split("**NOTAM No:** ")[1:]
+    assert first.startswith("A0001/24\n") and "closed\n" in first
+    assert second.startswith("A0002/24\n") and "**Text:** TWY K CLSD\n" in second

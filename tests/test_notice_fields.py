@@ -1,5 +1,8 @@
+import re
+
 from pyspark.sql import functions as F
 
+from aerobrief.functions.text import collapse_ws
 from aerobrief.operators.notices import decode_notices
 
 FIELDS = ["notam_no", "q_code", "valid_from", "valid_to", "schedule", "text",
@@ -47,3 +50,17 @@ def test_decode_has_no_python_or_shuffle(spark):
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert decode_notices(df).where(F.col("text") == "X").count() == 1
+
+
+def test_whitespace_of_any_kind_is_collapsed(spark):
+    spaces = [chr(c) for c in range(0x10000) if chr(c).isspace()]
+    texts = [f"{a}x{b}{c}é{a}" for a in spaces for b in spaces for c in ("", " ", "\n")]
+    texts += ["".join(map(chr, range(1, 0xD800))), "", " ", "no_space"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", collapse_ws(F.col("t")).alias("c")).collect()
+    assert [r.c for r in rows] == [re.sub(r"\s+", " ", r.t) for r in rows]
+
+
+def test_whitespace_is_collapsed_once_for_all_fields(spark):
+    records = spark.createDataFrame([], "payload_id long, icao string, pos int, raw string")
+    plan = decode_notices(records)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_replace(raw") == 1 and "regexp_replace(_text" not in plan
